@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_matches_sql
 
+from fareflow.plans import analyses as an
 from fareflow.plans import reports as rp
 
 CASES = {
@@ -41,6 +42,85 @@ CASES = {
                            "zone_name string, trips bigint"),
 }
 
+TRIP_COLS = ("source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+             "dropoff_datetime timestamp_ntz, pickup_location_id int, dropoff_location_id int, "
+             "passenger_count int, trip_distance decimal(12,2), fare_amount decimal(12,2), "
+             "tip_amount decimal(12,2), total_amount decimal(12,2), payment_type int")
+
+CASES.update({
+    "first_trips": (an.run_first_trips, an.FIRST_TRIPS_SQL, True,
+                    "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                    "fare_amount decimal(12,2)"),
+    "total_paid": (an.run_total_paid, an.TOTAL_PAID_SQL, True,
+                   "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                   "fare_amount decimal(12,2), tip_amount decimal(12,2), total_paid decimal(13,2)"),
+    "party_high_fares": (an.run_party_high_fares, an.PARTY_HIGH_FARES_SQL, True,
+                         "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                         "passenger_count int, fare_amount decimal(12,2)"),
+    "party_fare_range": (an.run_party_fare_range, an.PARTY_FARE_RANGE_SQL, True, TRIP_COLS),
+    "top_fares": (an.run_top_fares, an.TOP_FARES_SQL, True,
+                  "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                  "passenger_count int, trip_distance decimal(12,2), fare_amount decimal(12,2)"),
+    "fare_statistics": (an.run_fare_statistics, an.FARE_STATISTICS_SQL, False,
+                        "num_trips bigint, total_revenue double, avg_fare double, "
+                        "min_fare double, max_fare double"),
+    "by_passenger_count": (an.run_by_passenger_count, an.BY_PASSENGER_COUNT_SQL, True,
+                           "passenger_count int, num_trips bigint, avg_fare double, "
+                           "avg_distance double"),
+    "payment_analysis": (an.run_payment_analysis, an.PAYMENT_ANALYSIS_SQL, True,
+                         "payment_label string, num_trips bigint, avg_fare double, "
+                         "avg_tip double, tip_pct double"),
+    "high_volume_zones": (an.run_high_volume_zones, an.HIGH_VOLUME_ZONES_SQL, True,
+                          "pickup_location_id int, num_trips bigint, total_revenue double, "
+                          "avg_fare double"),
+    "distance_categories": (an.run_distance_categories, an.DISTANCE_CATEGORIES_SQL, True,
+                            "category string, num_trips bigint, avg_fare double"),
+    "trips_with_zone": (an.run_trips_with_zone, an.TRIPS_WITH_ZONE_SQL, True,
+                        "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                        "zone_name string, borough string, fare_amount decimal(12,2)"),
+    "trips_with_route": (an.run_trips_with_route, an.TRIPS_WITH_ROUTE_SQL, True,
+                         "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                         "pickup_zone string, dropoff_zone string, trip_distance decimal(12,2), "
+                         "fare_amount decimal(12,2)"),
+    "borough_top_zones": (an.run_borough_top_zones, an.BOROUGH_TOP_ZONES_SQL, True,
+                          "borough string, zone_name string, num_trips bigint, avg_fare double, "
+                          "total_revenue double"),
+    "borough_flows": (an.run_borough_flows, an.BOROUGH_FLOWS_SQL, True,
+                      "pickup_borough string, dropoff_borough string, num_trips bigint, "
+                      "avg_fare double"),
+    "zone_coverage": (an.run_zone_coverage, an.ZONE_COVERAGE_SQL, False,
+                      "valid_zone_trips bigint, invalid_zone_trips bigint"),
+    "above_average_fares": (an.run_above_average_fares, an.ABOVE_AVERAGE_FARES_SQL, True,
+                            "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                            "fare_amount decimal(12,2), above_avg double"),
+    "above_average_fares_cte": (an.run_above_average_fares_cte, an.ABOVE_AVERAGE_FARES_CTE_SQL,
+                                True, "source_file string, source_row bigint, "
+                                "pickup_datetime timestamp_ntz, fare_amount decimal(12,2), "
+                                "above_avg double"),
+    "strong_revenue_days": (an.run_strong_revenue_days, an.STRONG_REVENUE_DAYS_SQL, True,
+                            "trip_date date, num_trips bigint, revenue double, avg_trips_7d double, "
+                            "avg_revenue_7d double"),
+    "cumulative_trips": (an.run_cumulative_trips, an.CUMULATIVE_TRIPS_SQL, True,
+                         "trip_date date, num_trips bigint, cumulative_trips bigint"),
+    "day_over_day": (an.run_day_over_day, an.DAY_OVER_DAY_SQL, True,
+                     "trip_date date, revenue double, prev_revenue double, change double, "
+                     "pct_change double"),
+    "zone_revenue_rank": (an.run_zone_revenue_rank, an.ZONE_REVENUE_RANK_SQL, True,
+                          "revenue_rank int, zone_name string, borough string, "
+                          "total_revenue double, num_trips bigint"),
+    "top_trips_per_zone": (an.run_top_trips_per_zone, an.TOP_TRIPS_PER_ZONE_SQL, False,
+                           "pickup_location_id int, zone_name string, source_file string, "
+                           "source_row bigint, pickup_datetime timestamp_ntz, "
+                           "fare_amount decimal(12,2), fare_rank int"),
+    "profitable_routes": (an.run_profitable_routes, an.PROFITABLE_ROUTES_SQL, True,
+                          "pickup_zone string, dropoff_zone string, total_revenue double, "
+                          "num_trips bigint, avg_fare double"),
+    "peak_hours": (an.run_peak_hours, an.PEAK_HOURS_SQL, True,
+                   "day_name string, pickup_hour int, num_trips bigint, hour_rank int"),
+    "zone_cohorts": (an.run_zone_cohorts, an.ZONE_COHORTS_SQL, False,
+                     "cohort_week date, weeks_since int, active_zones bigint, num_trips bigint"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
