@@ -90,10 +90,23 @@ def days_crossed(start: str | Column, end: str | Column) -> Column:
     return F.datediff(calendar_date(end), calendar_date(start)).cast("int")
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Exact wall-clock seconds from start to end, as a decimal with microseconds.
+
+    Subtracting two ``timestamp_ntz`` values gives a zone-free day-time interval;
+    its fields are summed into seconds. (``timestamp_diff`` on these values moves
+    times inside a daylight-saving gap by the session zone, so it is not used.)
+    """
+    interval = _col(end) - _col(start)
+    return (F.extract(F.lit("DAY"), interval).cast("decimal(20,6)") * 86400
+            + F.extract(F.lit("HOUR"), interval) * 3600
+            + F.extract(F.lit("MINUTE"), interval) * 60
+            + F.extract(F.lit("SECOND"), interval)).cast("decimal(20,6)")
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock minutes from start to end, fractional, negative when end is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / 60_000_000.0
+    return seconds_between(start, end).cast("double") / 60.0
 
 
 def shift_days(ts: str | Column, days: int) -> Column:

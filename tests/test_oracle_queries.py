@@ -11,6 +11,9 @@ import pytest
 from oracle import assert_matches_sql
 
 from fareflow.plans import analyses as an
+from fareflow.plans import expressions as ex
+from fareflow.plans import profiles as pf
+from fareflow.plans import relational as rl
 from fareflow.plans import reports as rp
 
 CASES = {
@@ -121,6 +124,71 @@ CASES.update({
                      "cohort_week date, weeks_since int, active_zones bigint, num_trips bigint"),
 })
 
+CASES.update({
+    "fare_tiers": (rl.run_fare_tiers, rl.FARE_TIERS_SQL, False,
+                   "fare_category string, num_trips bigint"),
+    "payment_type_columns": (rl.run_payment_type_columns, rl.PAYMENT_TYPE_COLUMNS_SQL, False,
+                             "credit_trips bigint, cash_trips bigint"),
+    "busy_passenger_counts": (rl.run_busy_passenger_counts, rl.BUSY_PASSENGER_COUNTS_SQL, False,
+                              "passenger_count int, num_trips bigint"),
+    "pricey_passenger_counts": (rl.run_pricey_passenger_counts, rl.PRICEY_PASSENGER_COUNTS_SQL,
+                                False, "passenger_count int, avg_fare double"),
+    "distinct_value_counts": (rl.run_distinct_value_counts, rl.DISTINCT_VALUE_COUNTS_SQL, False,
+                              "passenger_counts bigint, pickup_locations bigint, "
+                              "pickup_dates bigint, routes bigint"),
+    "borough_pickup_trips": (rl.run_borough_pickup_trips, rl.BOROUGH_PICKUP_TRIPS_SQL, False,
+                             "source_file string, source_row bigint, pickup_location_id int, "
+                             "fare_amount decimal(12,2)"),
+    "trips_without_zone": (rl.run_trips_without_zone, rl.TRIPS_WITHOUT_ZONE_SQL, False,
+                           "source_file string, source_row bigint, pickup_location_id int"),
+    "borough_zone_union": (rl.run_borough_zone_union, rl.BOROUGH_ZONE_UNION_SQL, False,
+                           "location_id bigint, zone_name string"),
+    "borough_zone_union_all": (rl.run_borough_zone_union_all, rl.BOROUGH_ZONE_UNION_ALL_SQL,
+                               False, "location_id bigint"),
+    "tip_null_handling": (rl.run_tip_null_handling, rl.TIP_NULL_HANDLING_SQL, False,
+                          "tips_missing bigint, tips_present bigint, equal_null_matches bigint, "
+                          "not_equal_null_matches bigint, tip_total_zeroed double, "
+                          "zero_tip_trips bigint"),
+    "zone_name_search": (rl.run_zone_name_search, rl.ZONE_NAME_SEARCH_SQL, False,
+                         "location_id bigint, zone_name string, has_prefix boolean, "
+                         "has_text boolean"),
+    "fare_math": (ex.run_fare_math, ex.FARE_MATH_SQL, False,
+                  "source_file string, source_row bigint, fare_amount decimal(12,2), "
+                  "fare_round_1 decimal(12,1), fare_ceil bigint, fare_floor bigint, "
+                  "abs_tip decimal(12,2), distance_squared double, distance_sqrt double"),
+    "trip_time_parts": (ex.run_trip_time_parts, ex.TRIP_TIME_PARTS_SQL, False,
+                        "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                        "pickup_year bigint, pickup_month bigint, pickup_day bigint, "
+                        "pickup_hour bigint, pickup_dow bigint, pickup_date date, "
+                        "day_name string"),
+    "trip_time_truncations": (ex.run_trip_time_truncations, ex.TRIP_TIME_TRUNCATIONS_SQL, False,
+                              "source_file string, source_row bigint, "
+                              "pickup_datetime timestamp_ntz, trunc_day timestamp_ntz, "
+                              "trunc_hour timestamp_ntz, trunc_week timestamp_ntz, "
+                              "trunc_month timestamp_ntz"),
+    "trip_time_shifts": (ex.run_trip_time_shifts, ex.TRIP_TIME_SHIFTS_SQL, False,
+                         "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                         "dropoff_datetime timestamp_ntz, days_crossed int, "
+                         "pickup_plus_1d timestamp_ntz, pickup_minus_2h timestamp_ntz"),
+    "monthly_revenue_by_borough": (pf.run_monthly_revenue_by_borough,
+                                   pf.MONTHLY_REVENUE_BY_BOROUGH_SQL, False,
+                                   "pickup_month date, borough string, num_trips bigint, "
+                                   "revenue double, avg_fare double, tip_total double"),
+    "hourly_demand_by_borough": (pf.run_hourly_demand_by_borough,
+                                 pf.HOURLY_DEMAND_BY_BOROUGH_SQL, False,
+                                 "borough string, pickup_hour int, num_trips bigint, "
+                                 "avg_fare double, avg_minutes double"),
+    "route_counts": (pf.run_route_counts, pf.ROUTE_COUNTS_SQL, False,
+                     "pickup_location_id int, dropoff_location_id int, num_trips bigint, "
+                     "revenue double, avg_distance double"),
+    "payment_mix_by_month": (pf.run_payment_mix_by_month, pf.PAYMENT_MIX_BY_MONTH_SQL, False,
+                             "pickup_month date, payment_type int, num_trips bigint, "
+                             "share_pct double"),
+    "trip_duration_stats": (pf.run_trip_duration_stats, pf.TRIP_DURATION_STATS_SQL, False,
+                            "borough string, num_trips bigint, avg_minutes double, "
+                            "min_minutes double, max_minutes double, negative_trips bigint"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
