@@ -12,6 +12,7 @@ from oracle import assert_matches_sql
 
 from fareflow.plans import analyses as an
 from fareflow.plans import expressions as ex
+from fareflow.plans import ordered as od
 from fareflow.plans import profiles as pf
 from fareflow.plans import relational as rl
 from fareflow.plans import reports as rp
@@ -189,6 +190,26 @@ CASES.update({
                             "min_minutes double, max_minutes double, negative_trips bigint"),
 })
 
+CASES.update({
+    "fare_row_numbers": (od.run_fare_row_numbers, od.FARE_ROW_NUMBERS_SQL, False,
+                         "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                         "fare_amount decimal(12,2), fare_rank bigint"),
+    "passenger_fare_numbers": (od.run_passenger_fare_numbers, od.PASSENGER_FARE_NUMBERS_SQL, False,
+                               "source_file string, source_row bigint, passenger_count int, "
+                               "fare_amount decimal(12,2), rank_in_group bigint"),
+    "running_fare_total": (od.run_running_fare_total, od.RUNNING_FARE_TOTAL_SQL, False,
+                           "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                           "fare_amount decimal(12,2), running_total double"),
+    "neighbor_fares": (od.run_neighbor_fares, od.NEIGHBOR_FARES_SQL, False,
+                       "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                       "fare_amount decimal(12,2), prev_fare decimal(12,2), "
+                       "next_fare decimal(12,2)"),
+    "moving_avg_fare_trips": (od.run_moving_avg_fare_trips, od.MOVING_AVG_FARE_TRIPS_SQL, False,
+                              "source_file string, source_row bigint, "
+                              "pickup_datetime timestamp_ntz, fare_amount decimal(12,2), "
+                              "moving_avg_7 double"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
