@@ -15,7 +15,14 @@ from fareflow.plans import expressions as ex
 from fareflow.plans import ordered as od
 from fareflow.plans import profiles as pf
 from fareflow.plans import relational as rl
+from fareflow.plans import catalog as ct
 from fareflow.plans import reports as rp
+from fareflow.sources import ingest as ig
+from fareflow.sources import layout as ly
+from fareflow.sources import quality as qa
+from fareflow.sources import zones as zn
+from fareflow.streaming import ingest as si
+from fareflow.streaming import rollups as ru
 
 CASES = {
     "top_revenue_zones": (rp.run_top_revenue_zones, rp.TOP_REVENUE_ZONES_SQL, True,
@@ -210,6 +217,45 @@ CASES.update({
                               "moving_avg_7 double"),
 })
 
+LOADED = ("trip_id bigint, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+          "pickup_location_id int, dropoff_location_id int, passenger_count int, "
+          "trip_distance decimal(12,2), fare_amount decimal(12,2), tip_amount decimal(12,2), "
+          "total_amount decimal(12,2), payment_type int")
+
+CASES.update({
+    "quarantine_rejected_trips": (qa.run_quarantine_rejected_trips, qa.QUARANTINE_REJECTED_TRIPS_SQL,
+                                  False, "source_file string, source_row bigint, reason string"),
+    "late_trip_records": (qa.run_late_trip_records, qa.LATE_TRIP_RECORDS_SQL, False,
+                          "source_file string, source_row bigint, file_month string, "
+                          "tpep_pickup_datetime timestamp_ntz, months_off int"),
+    "repeated_trip_records": (qa.run_repeated_trip_records, qa.REPEATED_TRIP_RECORDS_SQL, False,
+                              "source_file string, source_row bigint, copies bigint"),
+    "file_load_reconciliation": (qa.run_file_load_reconciliation, qa.FILE_LOAD_RECONCILIATION_SQL,
+                                 False, "source_file string, rows_read bigint, clean_rows bigint, "
+                                 "rejected_rows bigint, repeated_rows bigint, late_rows bigint"),
+    "check_zone_keys": (qa.run_check_zone_keys, qa.CHECK_ZONE_KEYS_SQL, False,
+                        "location_id bigint, n_rows bigint"),
+    "load_zone_table": (zn.run_load_zone_table, zn.LOAD_ZONE_TABLE_SQL, False,
+                        "location_id int, zone_name string, borough string, service_zone string"),
+    "build_trip_tables": (ig.run_build_trip_tables, ig.BUILD_TRIP_TABLES_SQL, False, LOADED),
+    "append_trip_month": (ig.run_append_trip_month, ig.APPEND_TRIP_MONTH_SQL, False, LOADED),
+    "write_trips_clustered": (ly.run_write_trips_clustered, ly.WRITE_TRIPS_CLUSTERED_SQL, False,
+                              "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                              "pickup_location_id int, dropoff_location_id int, passenger_count int, "
+                              "trip_distance decimal(12,2), fare_amount decimal(12,2), "
+                              "tip_amount decimal(12,2), total_amount decimal(12,2), "
+                              "payment_type int"),
+    "stream_trip_ingest": (si.run_stream_trip_ingest,
+                           ly.WRITE_TRIPS_CLUSTERED_SQL.replace(
+                               "tpep_pickup_datetime AS pickup_datetime,",
+                               "tpep_pickup_datetime AS pickup_datetime, "
+                               "tpep_dropoff_datetime AS dropoff_datetime,"), False, TRIP_COLS),
+    "stream_daily_revenue": (ru.run_stream_daily_revenue, ru.STREAM_DAILY_REVENUE_SQL, False,
+                             "trip_date date, num_trips bigint, revenue double"),
+    "ad_hoc_sql_over_trips": (ct.run_ad_hoc_sql_over_trips, ct.AD_HOC_SQL_OVER_TRIPS_SQL, False,
+                              "borough string, num_trips bigint, revenue double"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
