@@ -245,11 +245,7 @@ CASES.update({
                               "trip_distance decimal(12,2), fare_amount decimal(12,2), "
                               "tip_amount decimal(12,2), total_amount decimal(12,2), "
                               "payment_type int"),
-    "stream_trip_ingest": (si.run_stream_trip_ingest,
-                           ly.WRITE_TRIPS_CLUSTERED_SQL.replace(
-                               "tpep_pickup_datetime AS pickup_datetime,",
-                               "tpep_pickup_datetime AS pickup_datetime, "
-                               "tpep_dropoff_datetime AS dropoff_datetime,"), False, TRIP_COLS),
+    "stream_trip_ingest": (si.run_stream_trip_ingest, si.STREAM_TRIP_INGEST_SQL, False, TRIP_COLS),
     "stream_daily_revenue": (ru.run_stream_daily_revenue, ru.STREAM_DAILY_REVENUE_SQL, False,
                              "trip_date date, num_trips bigint, revenue double"),
     "ad_hoc_sql_over_trips": (ct.run_ad_hoc_sql_over_trips, ct.AD_HOC_SQL_OVER_TRIPS_SQL, False,
