@@ -64,25 +64,22 @@ def ranged(df: DataFrame, order: Sequence[Column | str], num_partitions: int | N
     return tagged.checkpoint(eager=True)
 
 
-def cumulative_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
-                   partition_by: Sequence[str] = (), inclusive: bool = True,
-                   prefix: str = "_cum_", num_partitions: int | None = None) -> DataFrame:
-    """Running sums of ``values`` in ``order`` within each ``partition_by`` group.
-
-    Rows must be unique on (partition_by, order), so that the order is total;
-    collapse copies first. Adds ``{prefix}{value}`` for each value: the sum over
-    rows up to and including (``inclusive``) or strictly before the row.
-    """
+def _running_sums(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
+                  partition_by: Sequence[str], inclusive: bool, prefix: str,
+                  num_partitions: int | None) -> tuple[DataFrame, DataFrame]:
     partition_by = list(partition_by)
     parted = ranged(df, [*partition_by, *order], num_partitions)
 
+    # Per-partition totals and their prefix sums: at most (partitions + groups)
+    # rows, materialized once so that later uses neither recompute nor re-plan them.
     totals = parted.groupBy(PART, *partition_by).agg(
-        *[F.sum(v).alias(f"_total_{v}") for v in values])
+        *[F.sum(v).alias(f"_total_{v}") for v in values],
+        *[F.max(v).alias(f"_max_{v}") for v in values])
     before = Window.partitionBy(*partition_by).orderBy(PART) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(PART, *partition_by, *[
         F.coalesce(F.sum(f"_total_{v}").over(before), F.lit(0)).alias(f"_offset_{v}")
-        for v in values])
+        for v in values], *[f"_max_{v}" for v in values]).checkpoint(eager=True)
 
     end = 0 if inclusive else -1
     local = Window.partitionBy(PART, *partition_by).orderBy(*order) \
@@ -98,8 +95,34 @@ def cumulative_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column
     for c in partition_by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o{c}"))
     joined = with_local.join(o, cond, "inner")
-    return joined.select(*df.columns, *[
+    out = joined.select(*df.columns, *[
         (F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{prefix}{v}") for v in values])
+    return out, offsets
+
+
+def cumulative_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
+                   partition_by: Sequence[str] = (), inclusive: bool = True,
+                   prefix: str = "_cum_", num_partitions: int | None = None) -> DataFrame:
+    """Running sums of ``values`` in ``order`` within each ``partition_by`` group.
+
+    Rows must be unique on (partition_by, order), so that the order is total;
+    collapse copies first. Adds ``{prefix}{value}`` for each value: the sum over
+    rows up to and including (``inclusive``) or strictly before the row.
+    """
+    return _running_sums(df, values, order, partition_by, inclusive, prefix, num_partitions)[0]
+
+
+def dense_numbers_with_max(df: DataFrame, order: Sequence[Column | str],
+                           partition_by: Sequence[str] = (), weight: str = COPIES,
+                           start_col: str = "_start",
+                           num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``dense_numbers`` plus the largest ``weight`` of any row (0 when there are no rows)."""
+    numbered, offsets = _running_sums(df, [weight], order, partition_by, False, "_before_",
+                                      num_partitions)
+    largest = offsets.agg(F.max(f"_max_{weight}")).first()[0] or 0
+    out = numbered.withColumn(start_col, F.col(f"_before_{weight}") + 1) \
+        .drop(f"_before_{weight}")
+    return out, int(largest)
 
 
 def dense_numbers(df: DataFrame, order: Sequence[Column | str], partition_by: Sequence[str] = (),
@@ -109,35 +132,37 @@ def dense_numbers(df: DataFrame, order: Sequence[Column | str], partition_by: Se
 
     ``start_col`` is the first number of a row; its copies take the following ones.
     """
-    numbered = cumulative_sum(df, [weight], order, partition_by, inclusive=False,
-                              prefix="_before_", num_partitions=num_partitions)
-    return numbered.withColumn(start_col, F.col(f"_before_{weight}") + 1) \
-        .drop(f"_before_{weight}")
+    return dense_numbers_with_max(df, order, partition_by, weight, start_col, num_partitions)[0]
 
 
 def expand_copies(df: DataFrame, count_col: str = COPIES, start_col: str = "_start",
-                  position_col: str = "_pos", chunk: int = COPY_CHUNK) -> DataFrame:
+                  position_col: str = "_pos", chunk: int = COPY_CHUNK,
+                  max_copies: int | None = None) -> DataFrame:
     """Expand each row into ``count_col`` rows numbered ``start .. start + count - 1``.
 
     Rows with more than ``chunk`` copies are cut into chunks and shuffled to
-    spread the expansion over tasks; ordinary rows expand where they are.
+    spread the expansion over tasks; ordinary rows expand where they are. When
+    ``max_copies`` (the largest count, if known) is within ``chunk``, the
+    expansion is a single in-place explode.
     """
     count = F.col(count_col)
     cols = [c for c in df.columns if c != count_col]
-
-    small = df.filter(count <= chunk).select(
-        *cols, F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("_k"))
-
-    big = df.filter(count > chunk).select(
-        *cols, count.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(chunk).cast("bigint")))
-        .alias("_chunk_start"))
-    big = big.repartition(F.col(start_col), F.col("_chunk_start"))
-    big = big.select(*cols, F.explode(F.sequence(
-        F.col("_chunk_start"), F.least(F.col("_chunk_start") + chunk, F.col("_n")) - 1)).alias("_k"))
-
-    both = small.unionByName(big)
-    return both.withColumn(position_col, F.col(start_col) + F.col("_k")).drop("_k")
+    in_place = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("_k")
+
+    if max_copies is not None and max_copies <= chunk:
+        expanded = df.select(*cols, in_place)
+    else:
+        small = df.filter(count <= chunk).select(*cols, in_place)
+        big = df.filter(count > chunk).select(
+            *cols, count.alias("_n"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(chunk).cast("bigint")))
+            .alias("_chunk_start"))
+        big = big.repartition(F.col(start_col), F.col("_chunk_start"))
+        big = big.select(*cols, F.explode(F.sequence(
+            F.col("_chunk_start"), F.least(F.col("_chunk_start") + chunk, F.col("_n")) - 1))
+            .alias("_k"))
+        expanded = small.unionByName(big)
+    return expanded.withColumn(position_col, F.col(start_col) + F.col("_k")).drop("_k")
 
 
 def framed(df: DataFrame, position_col: str, preceding: int, following: int,

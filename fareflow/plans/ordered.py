@@ -16,7 +16,7 @@ from fareflow.operators.ordering import (
     block_window,
     collapse_copies,
     cumulative_sum,
-    dense_numbers,
+    dense_numbers_with_max,
     expand_copies,
     framed,
 )
@@ -38,8 +38,8 @@ def _numbered_trips(trips: DataFrame, columns: tuple[str, ...], order, partition
                     position_col: str = "_pos") -> DataFrame:
     """Trips (``columns``) with dense 1-based positions in ``order`` within each group."""
     records = collapse_copies(trips.select(*columns))
-    numbered = dense_numbers(records, order, partition_by, weight=COPIES)
-    return expand_copies(numbered, COPIES, "_start", position_col).drop("_start")
+    numbered, most = dense_numbers_with_max(records, order, partition_by, weight=COPIES)
+    return expand_copies(numbered, COPIES, "_start", position_col, max_copies=most).drop("_start")
 
 
 def fare_row_numbers(trips: DataFrame) -> DataFrame:

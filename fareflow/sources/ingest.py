@@ -26,7 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.cleaning import conformed, is_clean
-from fareflow.operators.ordering import COPIES, collapse_copies, dense_numbers, expand_copies
+from fareflow.operators.ordering import (
+    COPIES,
+    collapse_copies,
+    dense_numbers_with_max,
+    expand_copies,
+)
 from fareflow.schema import TRIPS_SCHEMA, ZONE_FALLBACK, ZONE_LOOKUP
 from fareflow.session import new_work_dir
 from fareflow.sources import tablestore
@@ -78,11 +83,11 @@ def numbered_month(raw: DataFrame, cap: int | None, first_id: int) -> DataFrame:
     clean = raw.filter(is_clean()).select("source_file", "source_row", *conformed())
     records = collapse_copies(clean)
     order = [F.col("source_file"), F.col("source_row")]
-    numbered = dense_numbers(records, order, weight=COPIES, start_col="_start")
+    numbered, most = dense_numbers_with_max(records, order, weight=COPIES, start_col="_start")
     if cap is not None:
         numbered = numbered.filter(F.col("_start") <= cap).withColumn(
             COPIES, F.least(F.col(COPIES), F.lit(cap) - F.col("_start") + 1))
-    rows = expand_copies(numbered, COPIES, "_start", "_pos")
+    rows = expand_copies(numbered, COPIES, "_start", "_pos", max_copies=most)
     return rows.select((F.lit(first_id).cast("bigint") + F.col("_pos")).alias("trip_id"),
                        *[c.name for c in TRIPS_SCHEMA.fields if c.name != "trip_id"])
 
