@@ -68,9 +68,37 @@ def months_of(year: int, n: int) -> list[str]:
 
 
 def records_by_file_month(records: DataFrame) -> MonthSource:
-    """Month source over one table of all raw records, by the month in ``source_file``."""
+    """Month source over one table of all raw records, by the month in ``source_file``.
+
+    The names of the source files are listed once (a scan of one dictionary-
+    encoded column); each month is then selected with ``source_file IN (...)``,
+    a filter Parquet evaluates against row-group statistics, so a month's load
+    reads little beyond that month's files.
+    """
+    files_by_month: dict[str, list[str]] = {}
+
+    def source(month: str) -> DataFrame:
+        if not files_by_month:
+            names = records.select("source_file", file_month().alias("m")).distinct().collect()
+            for name, m in names:
+                files_by_month.setdefault(m, []).append(name)
+            files_by_month.setdefault("", [])
+        files = sorted(files_by_month.get(month, []))
+        return records.filter(F.col("source_file").isin(files))
+    return source
+
+
+def records_from_paths(spark: SparkSession, paths_by_month: dict[str, list[str]]) -> MonthSource:
+    """Month source over separate monthly record files: month -> list of Parquet paths.
+
+    A month without paths, or whose files cannot be read, fails when loaded
+    and is reported as skipped (or fails the load if it is the first month).
+    """
     def source(month: str) -> DataFrame:
-        return records.filter(file_month() == F.lit(month))
+        paths = paths_by_month.get(month)
+        if not paths:
+            raise MonthMissing(month)
+        return spark.read.parquet(*paths)
     return source
 
 
