@@ -79,7 +79,8 @@ def _running_sums(df: DataFrame, values: Sequence[str], order: Sequence[Column |
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(PART, *partition_by, *[
         F.coalesce(F.sum(f"_total_{v}").over(before), F.lit(0)).alias(f"_offset_{v}")
-        for v in values], *[f"_max_{v}" for v in values]).checkpoint(eager=True)
+        for v in values], *[f"_max_{v}" for v in values],
+        *[f"_total_{v}" for v in values]).checkpoint(eager=True)
 
     end = 0 if inclusive else -1
     local = Window.partitionBy(PART, *partition_by).orderBy(*order) \
@@ -114,15 +115,22 @@ def cumulative_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column
 
 def dense_numbers_with_max(df: DataFrame, order: Sequence[Column | str],
                            partition_by: Sequence[str] = (), weight: str = COPIES,
-                           start_col: str = "_start",
-                           num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """``dense_numbers`` plus the largest ``weight`` of any row (0 when there are no rows)."""
+                           start_col: str = "_start", num_partitions: int | None = None,
+                           with_total: bool = False):
+    """``dense_numbers`` plus the largest ``weight`` of any row (0 when there are no rows),
+    and with ``with_total`` also the sum of all weights.
+
+    Both come from the small materialized table of per-partition totals.
+    """
     numbered, offsets = _running_sums(df, [weight], order, partition_by, False, "_before_",
                                       num_partitions)
-    largest = offsets.agg(F.max(f"_max_{weight}")).first()[0] or 0
+    row = offsets.agg(F.max(f"_max_{weight}").alias("m"),
+                      F.sum(f"_total_{weight}").alias("t")).first()
     out = numbered.withColumn(start_col, F.col(f"_before_{weight}") + 1) \
         .drop(f"_before_{weight}")
-    return out, int(largest)
+    if with_total:
+        return out, int(row["m"] or 0), int(row["t"] or 0)
+    return out, int(row["m"] or 0)
 
 
 def dense_numbers(df: DataFrame, order: Sequence[Column | str], partition_by: Sequence[str] = (),

@@ -422,13 +422,14 @@ def _above_mean(trips: DataFrame, total: Column, count: Column, n: int) -> DataF
 def above_average_fares(trips: DataFrame, n: int = 100) -> DataFrame:
     """First ``n`` trips with a fare strictly above the mean of all fares, with the excess.
 
-    The mean enters as two scalar subqueries (exact sum and count), so the test
-    ``fare > mean`` is made exactly as ``fare * count > sum``.
+    The mean enters as one scalar subquery holding the exact sum and the count
+    (evaluated once, then reused), so the test ``fare > mean`` is made exactly
+    as ``fare * count > sum``.
     """
-    stats = trips.agg(F.sum("fare_amount").alias("s"), F.count(F.lit(1)).alias("c"))
-    total = stats.select("s").scalar()
-    count = stats.select("c").scalar()
-    return _above_mean(trips, total, count, n)
+    stats = trips.agg(F.struct(F.sum("fare_amount").alias("s"),
+                               F.count(F.lit(1)).alias("c")).alias("stats"))
+    mean = stats.select("stats").scalar()
+    return _above_mean(trips, mean.getField("s"), mean.getField("c"), n)
 
 
 def run_above_average_fares(spark: SparkSession, data_dir: str) -> DataFrame:

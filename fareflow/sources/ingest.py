@@ -84,6 +84,8 @@ def records_by_file_month(records: DataFrame) -> MonthSource:
                 files_by_month.setdefault(m, []).append(name)
             files_by_month.setdefault("", [])
         files = sorted(files_by_month.get(month, []))
+        if not files:
+            raise MonthMissing(month)
         return records.filter(F.col("source_file").isin(files))
     return source
 
@@ -102,22 +104,33 @@ def records_from_paths(spark: SparkSession, paths_by_month: dict[str, list[str]]
     return source
 
 
-def numbered_month(raw: DataFrame, cap: int | None, first_id: int) -> DataFrame:
-    """One month's clean records, capped and numbered ``first_id + 1, first_id + 2, ...``.
+def numbered_month_with_count(raw: DataFrame, cap: int | None,
+                              first_id: int) -> tuple[DataFrame, int]:
+    """One month's clean records, capped and numbered ``first_id + 1, first_id + 2, ...``,
+    with the number of rows kept.
 
     Keeps the first ``cap`` clean records in (source_file, source_row) order
     (all of them when ``cap`` is None); copies of a record are separate rows.
+    The count comes from the numbering's per-partition totals, not from a pass
+    over the rows.
     """
     clean = raw.filter(is_clean()).select("source_file", "source_row", *conformed())
     records = collapse_copies(clean)
     order = [F.col("source_file"), F.col("source_row")]
-    numbered, most = dense_numbers_with_max(records, order, weight=COPIES, start_col="_start")
+    numbered, most, total = dense_numbers_with_max(records, order, weight=COPIES,
+                                                   start_col="_start", with_total=True)
     if cap is not None:
         numbered = numbered.filter(F.col("_start") <= cap).withColumn(
             COPIES, F.least(F.col(COPIES), F.lit(cap) - F.col("_start") + 1))
     rows = expand_copies(numbered, COPIES, "_start", "_pos", max_copies=most)
-    return rows.select((F.lit(first_id).cast("bigint") + F.col("_pos")).alias("trip_id"),
-                       *[c.name for c in TRIPS_SCHEMA.fields if c.name != "trip_id"])
+    out = rows.select((F.lit(first_id).cast("bigint") + F.col("_pos")).alias("trip_id"),
+                      *[c.name for c in TRIPS_SCHEMA.fields if c.name != "trip_id"])
+    return out, total if cap is None else min(cap, total)
+
+
+def numbered_month(raw: DataFrame, cap: int | None, first_id: int) -> DataFrame:
+    """One month's clean records, capped and numbered (see ``numbered_month_with_count``)."""
+    return numbered_month_with_count(raw, cap, first_id)[0]
 
 
 @dataclass
@@ -133,12 +146,10 @@ class TripLoad:
 
 def _write_month(spark: SparkSession, source: MonthSource, month: str, cap: int | None,
                  first_id: int, version_dir: str) -> int:
-    raw = source(month)
-    if raw.limit(1).count() == 0:
-        raise MonthMissing(month)
     path = f"{version_dir}/{tablestore.month_folder_name(month)}"
-    numbered_month(raw, cap, first_id).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(TRIPS_SCHEMA).parquet(path).count()
+    rows, kept = numbered_month_with_count(source(month), cap, first_id)
+    rows.write.mode("errorifexists").parquet(path)
+    return kept
 
 
 def _load_months(spark: SparkSession, source: MonthSource, months: list[str],
