@@ -324,3 +324,28 @@ def _append_sql() -> str:
 
 
 APPEND_TRIP_MONTH_SQL = _append_sql()
+
+
+def run_load_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load months 2024-01..2024-03 with the default caps; return the per-month status."""
+    work = new_work_dir(spark, "load_status")
+    source = records_by_file_month(read_trip_records(spark, data_dir))
+    return build_trip_tables(spark, source, f"{work}/trips").status
+
+
+def _status_sql() -> str:
+    parts = []
+    for month, cap in zip(months_of(DEFAULT_YEAR, DEFAULT_MONTHS),
+                          _caps(DEFAULT_MONTHS, FIRST_CAP, LATER_CAP)):
+        parts.append(f"""
+SELECT '{month}' AS month,
+       CASE WHEN COUNT(*) > 0 THEN 'loaded' ELSE 'skipped' END AS status,
+       CAST(LEAST({cap}, COUNT(CASE WHEN fare_amount > 0 AND fare_amount < 500
+            AND trip_distance > 0 AND trip_distance < 100 AND passenger_count >= 1
+            AND passenger_count <= 6 THEN 1 END)) AS BIGINT) AS rows_kept
+FROM trip_records
+WHERE regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 0) = '{month}'""")
+    return "\nUNION ALL".join(parts)
+
+
+LOAD_MONTH_STATUS_SQL = _status_sql()

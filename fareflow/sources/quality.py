@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.cleaning import first_broken_rule, is_clean
-from fareflow.functions.timeparts import month_index
+from fareflow.functions.timeparts import month_index, seconds_between
+from fareflow.plans.trips import clean_trips
 from fareflow.session import new_work_dir
 from fareflow.sources.tables import read_trip_records, read_zone_lookup
 
@@ -179,3 +180,47 @@ CHECK_ZONE_KEYS_SQL = """
 SELECT LocationID AS location_id, COUNT(*) AS n_rows FROM zone_lookup
 GROUP BY LocationID HAVING LocationID IS NULL OR COUNT(*) > 1
 """
+
+
+# Trips faster than this mean speed, in miles per hour, are implausible.
+MAX_PLAUSIBLE_MPH = 100.0
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Clean trips whose duration is zero or negative, or whose mean speed exceeds ``max_mph``.
+
+    Speed is distance over the wall-clock duration; ``reason`` is
+    'non_positive_duration' or 'too_fast'. A per-row filter: no shuffle.
+    """
+    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
+    mph = F.when(seconds > 0, F.col("trip_distance").cast("double") * 3600.0 / seconds.cast("double"))
+    flagged = trips.select(
+        "source_file", "source_row", "pickup_datetime", "dropoff_datetime", "trip_distance",
+        (seconds.cast("double") / 60.0).alias("minutes"), mph.alias("mph"),
+        F.when(seconds <= 0, F.lit("non_positive_duration"))
+        .when(mph > max_mph, F.lit("too_fast")).alias("reason"))
+    return flagged.filter(F.col("reason").isNotNull())
+
+
+def run_trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_speed_outliers(clean_trips(read_trip_records(spark, data_dir)))
+
+
+TRIP_SPEED_OUTLIERS_SQL = """
+WITH t AS (
+  SELECT source_file, source_row, tpep_pickup_datetime AS pickup_datetime,
+         tpep_dropoff_datetime AS dropoff_datetime,
+         CAST(trip_distance AS DECIMAL(12,2)) AS trip_distance,
+         (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1000000.0 AS secs
+  FROM trip_records
+  WHERE fare_amount > 0 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100
+    AND passenger_count >= 1 AND passenger_count <= 6
+), s AS (
+  SELECT *, secs / 60.0 AS minutes,
+         CASE WHEN secs > 0 THEN CAST(trip_distance AS DOUBLE) * 3600.0 / secs END AS mph
+  FROM t
+)
+SELECT source_file, source_row, pickup_datetime, dropoff_datetime, trip_distance, minutes, mph,
+       CASE WHEN secs <= 0 THEN 'non_positive_duration' ELSE 'too_fast' END AS reason
+FROM s WHERE secs <= 0 OR mph > 100.0
+"""

@@ -252,6 +252,19 @@ CASES.update({
                               "borough string, num_trips bigint, revenue double"),
 })
 
+CASES.update({
+    "weekly_revenue_by_borough": (pf.run_weekly_revenue_by_borough,
+                                  pf.WEEKLY_REVENUE_BY_BOROUGH_SQL, False,
+                                  "week_start date, borough string, num_trips bigint, "
+                                  "revenue double, prev_week_revenue double, change double"),
+    "trip_speed_outliers": (qa.run_trip_speed_outliers, qa.TRIP_SPEED_OUTLIERS_SQL, False,
+                            "source_file string, source_row bigint, pickup_datetime timestamp_ntz, "
+                            "dropoff_datetime timestamp_ntz, trip_distance decimal(12,2), "
+                            "minutes double, mph double, reason string"),
+    "load_month_status": (ig.run_load_month_status, ig.LOAD_MONTH_STATUS_SQL, False,
+                          "month string, status string, rows_kept bigint"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
