@@ -31,6 +31,18 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def floor_div(a: Column, b: Column) -> Column:
+    """floor(a / b) for non-negative integers, exactly at any size.
+
+    ``a - a % b`` is a multiple of ``b``, so the decimal division is exact; a
+    plain division would round its quotient first, which can carry it across
+    an integer when the operands are large.
+    """
+    a = a.cast("decimal(38,0)")
+    b = b.cast("decimal(38,0)")
+    return ((a - a % b) / b).cast("decimal(38,0)")
+
+
 def rounded_mean_2(c: str | Column) -> Column:
     """Mean of a two-place decimal rounded to two places, halves away from zero, exactly.
 
@@ -39,13 +51,13 @@ def rounded_mean_2(c: str | Column) -> Column:
     """
     c = _col(c)
     cents = (F.sum(c) * 100).cast("decimal(38,0)")
-    n = F.count(c).cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(cents) * 2 + n) / (n * 2))
-    rounded_cents = F.when(n > 0, F.signum(cents) * magnitude)
-    return (rounded_cents / 100.0).cast("double")
+    n = F.count(c)
+    magnitude = floor_div(F.abs(cents) * 2 + n, n * 2)
+    rounded_cents = F.when(n > 0, F.signum(cents).cast("decimal(38,0)") * magnitude)
+    return (rounded_cents / 100).cast("double")
 
 
 def rounded_percent_2(part: Column, whole: Column) -> Column:
-    """100 * part / whole rounded to two places, halves up, for non-negative counts."""
-    hundredths = (part * 20000 + whole) / (whole * 2)
-    return F.when(whole > 0, F.floor(hundredths) / 100.0)
+    """100 * part / whole rounded to two places, halves up, for non-negative counts, exactly."""
+    hundredths = floor_div(part.cast("decimal(38,0)") * 20000 + whole, whole.cast("decimal(38,0)") * 2)
+    return F.when(whole > 0, (hundredths / 100).cast("double"))
