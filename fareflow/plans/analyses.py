@@ -447,14 +447,25 @@ ORDER BY t.source_file, t.source_row LIMIT 100
 
 
 def above_average_fares_cte(trips: DataFrame, n: int = 100) -> DataFrame:
-    """The same result as ``above_average_fares``, from a named one-row mean relation.
+    """The same result as ``above_average_fares``, from a named intermediate.
 
-    The one-row relation is joined to every trip; a single row is a proven bound,
-    so it is broadcast.
+    The mean is a common table expression (``mean_fare``: exact sum and count)
+    that the filter and the projection read through uncorrelated scalar
+    subqueries; Spark evaluates it once and joins nothing to the trips.
     """
-    stats = trips.agg(F.sum("fare_amount").alias("_fare_sum"), F.count(F.lit(1)).alias("_trips"))
-    joined = trips.crossJoin(F.broadcast(stats))
-    return _above_mean(joined, F.col("_fare_sum"), F.col("_trips"), n)
+    statement = f"""
+        WITH mean_fare AS (
+          SELECT SUM(fare_amount) AS fare_sum, COUNT(*) AS trip_count FROM {{trips}}
+        )
+        SELECT t.source_file, t.source_row, t.pickup_datetime, t.fare_amount,
+               CAST(t.fare_amount AS DOUBLE)
+                 - (SELECT CAST(fare_sum AS DOUBLE) / trip_count FROM mean_fare) AS above_avg
+        FROM {{trips}} t
+        WHERE t.fare_amount * (SELECT trip_count FROM mean_fare) > (SELECT fare_sum FROM mean_fare)
+        ORDER BY t.source_file, t.source_row
+        LIMIT {int(n)}
+    """
+    return trips.sparkSession.sql(statement, trips=trips)
 
 
 def run_above_average_fares_cte(spark: SparkSession, data_dir: str) -> DataFrame:

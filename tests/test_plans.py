@@ -54,3 +54,23 @@ def test_whole_table_order_never_runs_in_one_task(spark, sf001, run):
     # per-partition totals, which is materialized before the query is planned.
     assert "Exchange SinglePartition" not in plan
     assert "SinglePartition" not in plan.split("\n\n")[0]
+
+
+PLANNED_MODULES = (analyses, ordered, profiles, reports)
+
+
+def _run_functions():
+    from fareflow.plans import catalog, expressions, relational
+    from fareflow.sources import quality
+
+    for module in (*PLANNED_MODULES, catalog, expressions, relational, quality):
+        for name in sorted(dir(module)):
+            if name.startswith("run_") and name != "run_quarantine_rejected_trips":
+                yield f"{module.__name__}.{name}", getattr(module, name)
+
+
+@pytest.mark.parametrize("label,run", list(_run_functions()), ids=lambda v: v if isinstance(v, str) else "")
+def test_no_query_pairs_rows_without_a_key(spark, sf0001, label, run):
+    plan = _plan(run(spark, sf0001))
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in plan, label
