@@ -104,6 +104,25 @@ def records_from_paths(spark: SparkSession, paths_by_month: dict[str, list[str]]
     return source
 
 
+def files_reached_by_cap(clean: DataFrame, cap: int) -> tuple[list[str], int]:
+    """Source files holding the first ``cap`` clean records in (source_file, source_row)
+    order, and the number of records kept.
+
+    Each file's records are contiguous in that order, so the cap is reached
+    within a prefix of the files sorted by name. Counting clean records per file
+    is one partial aggregation; the per-file counts (one row per source file)
+    are walked in name order.
+    """
+    counts = sorted(clean.groupBy("source_file").count().collect())
+    files, seen = [], 0
+    for name, n in counts:
+        if seen >= cap:
+            break
+        files.append(name)
+        seen += n
+    return files, min(cap, seen)
+
+
 def numbered_month_with_count(raw: DataFrame, cap: int | None,
                               first_id: int) -> tuple[DataFrame, int]:
     """One month's clean records, capped and numbered ``first_id + 1, first_id + 2, ...``,
@@ -111,10 +130,13 @@ def numbered_month_with_count(raw: DataFrame, cap: int | None,
 
     Keeps the first ``cap`` clean records in (source_file, source_row) order
     (all of them when ``cap`` is None); copies of a record are separate rows.
-    The count comes from the numbering's per-partition totals, not from a pass
-    over the rows.
+    With a cap, only the files the cap reaches are numbered, so the work of a
+    capped month does not grow with the month's size.
     """
     clean = raw.filter(is_clean()).select("source_file", "source_row", *conformed())
+    if cap is not None:
+        files, kept = files_reached_by_cap(clean, cap)
+        clean = clean.filter(F.col("source_file").isin(files))
     records = collapse_copies(clean)
     order = [F.col("source_file"), F.col("source_row")]
     numbered, most, total = dense_numbers_with_max(records, order, weight=COPIES,
@@ -122,10 +144,12 @@ def numbered_month_with_count(raw: DataFrame, cap: int | None,
     if cap is not None:
         numbered = numbered.filter(F.col("_start") <= cap).withColumn(
             COPIES, F.least(F.col(COPIES), F.lit(cap) - F.col("_start") + 1))
+    else:
+        kept = total
     rows = expand_copies(numbered, COPIES, "_start", "_pos", max_copies=most)
     out = rows.select((F.lit(first_id).cast("bigint") + F.col("_pos")).alias("trip_id"),
                       *[c.name for c in TRIPS_SCHEMA.fields if c.name != "trip_id"])
-    return out, total if cap is None else min(cap, total)
+    return out, kept
 
 
 def numbered_month(raw: DataFrame, cap: int | None, first_id: int) -> DataFrame:

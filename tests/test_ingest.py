@@ -208,3 +208,18 @@ def test_clustered_files_hold_narrow_sorted_location_ranges(spark, scratch_dir,
     assert written.count() == records.filter(
         (F.col("fare_amount") > 0) & (F.col("fare_amount") < 500) & (F.col("trip_distance") > 0)
         & (F.col("trip_distance") < 100) & F.col("passenger_count").between(1, 6)).count()
+
+
+def test_cap_spanning_two_files_takes_the_first_files_in_name_order(spark, scratch_dir):
+    rows = _three_months() + _rec("2024-01", 0, chunk="002") + _rec("2024-01", 1, chunk="001")
+    source = ingest.records_by_file_month(_records(spark, rows))
+    out = ingest.build_trip_tables(spark, source, f"{scratch_dir}/t", months=1, first_cap=7)
+    got = sorted(out.trips.collect(), key=lambda r: r.trip_id)
+    # File 000 holds six clean rows (row 3 three times); file 001's rows 1 and 8 follow.
+    assert [r.trip_id for r in got] == list(range(1, 8))
+    assert [r.pickup_datetime.minute for r in got] == [0, 2, 3, 3, 3, 6, 1]
+    assert out.months == [("2024-01", "loaded", 7)]
+    assert ingest.files_reached_by_cap(
+        _records(spark, rows).filter("fare_amount > 0 and trip_distance > 0 and "
+                                     "passenger_count between 1 and 6"), 7)[0] == \
+        ["trips_2024-01_000.parquet", "trips_2024-01_001.parquet"]
