@@ -26,11 +26,6 @@ def mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def floor_div(a: Column, b: Column) -> Column:
     """floor(a / b) for non-negative integers, exactly at any size.
 

@@ -39,12 +39,6 @@ BLOCK_ROWS = 1 << 20
 COPY_CHUNK = 1 << 16
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def collapse_copies(df: DataFrame, count_col: str = COPIES) -> DataFrame:
     """One row per distinct row, with the number of times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
@@ -56,12 +50,17 @@ def ranged(df: DataFrame, order: Sequence[Column | str], num_partitions: int | N
     checkpoint so every later use sees the same partitioning.
 
     Partition indexes then follow the order: every row of partition i sorts
-    before every row of partition i + 1.
+    before every row of partition i + 1. Without ``num_partitions`` the count
+    follows adaptive execution: it starts from the session's initial shuffle
+    partition number and coalesces neighbouring ranges to the advisory
+    partition size, so it grows with the data and ranges stay in order.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.repartitionByRange(_partitions(df, num_partitions), *order) \
-        .withColumn(part_col, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    if num_partitions:
+        spread = df.repartitionByRange(num_partitions, *order)
+    else:
+        spread = df.repartitionByRange(*order)
+    return spread.withColumn(part_col, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _running_sums(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],

@@ -27,12 +27,18 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 
 def clustered_trips(records: DataFrame, num_files: int | None = None) -> DataFrame:
-    """Clean trips, range-partitioned and sorted by pickup location."""
+    """Clean trips, range-partitioned and sorted by pickup location.
+
+    Without ``num_files`` the number of ranges follows adaptive execution, which
+    coalesces neighbouring ranges to the advisory partition size; files then
+    grow to about that size whatever the data volume.
+    """
     trips = records.filter(is_clean()).select("source_file", "source_row",
                                               *conformed(*CLUSTERED_COLUMNS))
-    n = num_files or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k) for k in CLUSTER_KEYS]
-    return trips.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    spread = trips.repartitionByRange(num_files, *keys) if num_files \
+        else trips.repartitionByRange(*keys)
+    return spread.sortWithinPartitions(*keys)
 
 
 def write_trips_clustered(records: DataFrame, path: str, num_files: int | None = None,

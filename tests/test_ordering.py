@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fareflow.operators.ordering import ranged as ordering_ranged
 from fareflow.operators.ordering import (
     COPIES,
     block_window,
@@ -84,3 +85,26 @@ def test_framed_lag_lead_and_moving_mean(spark, table, block_rows):
 def test_framed_rejects_frames_wider_than_a_block(spark, table):
     with pytest.raises(ValueError):
         framed(table.withColumn("_pos", F.col("id")), "_pos", preceding=2, following=0, block_rows=2)
+
+
+def test_numbering_holds_when_adaptive_execution_coalesces_ranges(spark, table):
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        order = [F.col("k"), F.col("id")]
+        records = collapse_copies(table)
+        parts = {r._part for r in ordering_ranged(records, order).select("_part").collect()}
+        assert len(parts) > 1
+        got = expand_copies(dense_numbers(records, order)).drop("_start")
+        want = table.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+        assert _sorted(got.collect()) == _sorted(want.select(*got.columns).collect())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
