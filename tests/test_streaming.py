@@ -1,9 +1,11 @@
 """Streaming jobs: restarts neither lose nor repeat a file, late records still count
-in the daily totals, and the watermarked hourly counts equal a batch count for
-every hour they emit."""
+in the daily totals, and the watermarked hourly counts follow event-time
+semantics exactly: an hour closed by the watermark holds the records that
+arrived before it closed, and records older than the watermark are dropped."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -74,26 +76,40 @@ def test_daily_revenue_counts_late_files_and_survives_restarts(spark, sf0001, sc
         assert abs(g.revenue - w.revenue) < 1e-6
 
 
-def test_hourly_pickups_emit_exact_closed_hours(spark, sf0001, scratch_dir):
-    records, _ = _split_files(spark, sf0001, scratch_dir, parts=2)
+def test_hourly_pickups_follow_watermark_semantics(spark, sf0001, scratch_dir):
+    records = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    files = sorted(r.source_file for r in records.select("source_file").distinct().collect())
+    first, second = files[: len(files) // 2], files[len(files) // 2:]
+    for i, group in enumerate((first, second)):
+        records.filter(F.col("source_file").isin(group)).coalesce(1) \
+            .write.parquet(f"{scratch_dir}/staging-{i}")
     os.makedirs(f"{scratch_dir}/landing")
     out, cp = f"{scratch_dir}/hourly", f"{scratch_dir}/cp"
     for i in (0, 1):
         _land(scratch_dir, i)
         start_hourly_pickups(spark, f"{scratch_dir}/landing", out, cp).awaitTermination()
-    emitted = spark.read.parquet(out).collect()
-    trips = clean_trips(records)
-    exact = {(r.h, r.pickup_location_id): r.n for r in trips.groupBy(
-        F.make_timestamp_ntz(F.year("pickup_datetime"), F.month("pickup_datetime"),
-                             F.dayofmonth("pickup_datetime"), F.hour("pickup_datetime"),
-                             F.lit(0), F.lit(0)).alias("h"),
-        "pickup_location_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    emitted = {(r.hour_start, r.pickup_location_id): r.num_pickups
+               for r in spark.read.parquet(out).collect()}
+
+    def events(group):
+        return [(r.pickup_datetime, r.pickup_location_id) for r in
+                clean_trips(records.filter(F.col("source_file").isin(group)))
+                .select("pickup_datetime", "pickup_location_id").collect()]
+
+    lateness = dt.timedelta(hours=2)
+    a, b = events(first), events(second)
+    watermark = max(t for t, _ in a) - lateness
+    kept = a + [(t, z) for t, z in b if t >= watermark]
+
+    def hour(t):
+        return t.replace(minute=0, second=0, microsecond=0)
+
+    want: dict = {}
+    for t, z in kept:
+        want[(hour(t), z)] = want.get((hour(t), z), 0) + 1
     assert emitted
-    keys = [(r.hour_start, r.pickup_location_id) for r in emitted]
-    assert len(keys) == len(set(keys))
-    # Hours emitted from the first file may miss records of the second that arrived
-    # after the hour was closed; those are dropped by design. Counts never exceed
-    # the batch count, and most hours are complete.
-    complete = sum(1 for r in emitted if exact[(r.hour_start, r.pickup_location_id)] == r.num_pickups)
-    assert all(r.num_pickups <= exact[(r.hour_start, r.pickup_location_id)] for r in emitted)
-    assert complete >= 0.5 * len(emitted)
+    for key, n in emitted.items():
+        assert want[key] == n, key
+    # Every hour that ended well before the first watermark was closed and written.
+    closed = {k for k in want if k[0] + dt.timedelta(hours=2) <= watermark}
+    assert closed <= set(emitted)
