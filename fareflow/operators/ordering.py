@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.operators.zonejoin import bounded_broadcast
+from fareflow.operators.zonejoin import BROADCAST_ROW_LIMIT
 from fareflow.session import ensure_checkpoint_dir
 
 COPIES = "_copies"
@@ -87,17 +87,23 @@ def _running_sums(df: DataFrame, values: Sequence[str], order: Sequence[Column |
     with_local = parted.select("*", *[
         F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_local_{v}") for v in values])
 
+    # The offsets table has one row per (partition, group) present; its size is
+    # read from the materialized table and checked before it is broadcast.
+    stats = offsets.agg(F.count(F.lit(1)).alias("rows"),
+                        *[F.max(f"_max_{v}").alias(f"max_{v}") for v in values],
+                        *[F.sum(f"_total_{v}").alias(f"total_{v}") for v in values]).first()
+    o = offsets.select(*[F.col(c).alias(f"_o{c}") for c in [PART, *partition_by]],
+                       *[f"_offset_{v}" for v in values])
+    if stats["rows"] <= BROADCAST_ROW_LIMIT:
+        o = F.broadcast(o)
     # Group keys may be NULL, so they are matched null-safely.
-    o = bounded_broadcast(offsets.select(
-        *[F.col(c).alias(f"_o{c}") for c in [PART, *partition_by]],
-        *[f"_offset_{v}" for v in values]))
     cond = F.col(PART) == F.col(f"_o{PART}")
     for c in partition_by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o{c}"))
     joined = with_local.join(o, cond, "inner")
     out = joined.select(*df.columns, *[
         (F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{prefix}{v}") for v in values])
-    return out, offsets
+    return out, stats
 
 
 def cumulative_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
@@ -121,15 +127,14 @@ def dense_numbers_with_max(df: DataFrame, order: Sequence[Column | str],
 
     Both come from the small materialized table of per-partition totals.
     """
-    numbered, offsets = _running_sums(df, [weight], order, partition_by, False, "_before_",
-                                      num_partitions)
-    row = offsets.agg(F.max(f"_max_{weight}").alias("m"),
-                      F.sum(f"_total_{weight}").alias("t")).first()
+    numbered, stats = _running_sums(df, [weight], order, partition_by, False, "_before_",
+                                    num_partitions)
     out = numbered.withColumn(start_col, F.col(f"_before_{weight}") + 1) \
         .drop(f"_before_{weight}")
+    largest, total = int(stats[f"max_{weight}"] or 0), int(stats[f"total_{weight}"] or 0)
     if with_total:
-        return out, int(row["m"] or 0), int(row["t"] or 0)
-    return out, int(row["m"] or 0)
+        return out, largest, total
+    return out, largest
 
 
 def dense_numbers(df: DataFrame, order: Sequence[Column | str], partition_by: Sequence[str] = (),
