@@ -104,14 +104,20 @@ def records_from_paths(spark: SparkSession, paths_by_month: dict[str, list[str]]
     return source
 
 
-def files_reached_by_cap(clean: DataFrame, cap: int) -> tuple[list[str], int]:
-    """Source files holding the first ``cap`` clean records in (source_file, source_row)
-    order, and the number of records kept.
-
-    Each file's records are contiguous in that order, so the cap is reached
-    within a prefix of the files sorted by name. Counting clean records per file
-    is one partial aggregation; the per-file counts (one row per source file)
-    are walked in name order.
+# Rows per source_row block when cutting the file a month's cap lands in.
+CAP_BLOCK_ROWS = 1 << 20
+
+
+def records_reached_by_cap(clean: DataFrame, cap: int,
+                           block_rows: int = CAP_BLOCK_ROWS) -> tuple[DataFrame, int]:
+    """The part of ``clean`` that can hold the first ``cap`` records in (source_file,
+    source_row) order, and the number of records kept.
+
+    Files are contiguous in that order, so the cap is reached within a prefix of
+    the files sorted by name; in the last of them, within a prefix of its
+    ``source_row`` blocks. Both are found from small count tables (one row per
+    file, one per block of the last file), so a capped month's numbering covers
+    at most ``cap + block_rows`` source rows however large its files are.
     """
     counts = sorted(clean.groupBy("source_file").count().collect())
     files, seen = [], 0
@@ -120,7 +126,23 @@ def files_reached_by_cap(clean: DataFrame, cap: int) -> tuple[list[str], int]:
             break
         files.append(name)
         seen += n
-    return files, min(cap, seen)
+    kept = min(cap, seen)
+    if not files:
+        return clean.filter(F.lit(False)), 0
+    last = files[-1]
+    before_last = seen - counts[len(files) - 1][1]
+    block = F.floor(F.col("source_row") / block_rows)
+    blocks = sorted(clean.filter(F.col("source_file") == last)
+                    .groupBy(block.alias("b")).count().collect())
+    through, cumulative = None, before_last
+    for b, n in blocks:
+        cumulative += n
+        through = b
+        if cumulative >= cap:
+            break
+    reached = F.col("source_file").isin(files[:-1]) | (
+        (F.col("source_file") == last) & (F.col("source_row") < (through + 1) * block_rows))
+    return clean.filter(reached), kept
 
 
 def numbered_month_with_count(raw: DataFrame, cap: int | None,
@@ -135,8 +157,7 @@ def numbered_month_with_count(raw: DataFrame, cap: int | None,
     """
     clean = raw.filter(is_clean()).select("source_file", "source_row", *conformed())
     if cap is not None:
-        files, kept = files_reached_by_cap(clean, cap)
-        clean = clean.filter(F.col("source_file").isin(files))
+        clean, kept = records_reached_by_cap(clean, cap)
     records = collapse_copies(clean)
     order = [F.col("source_file"), F.col("source_row")]
     numbered, most, total = dense_numbers_with_max(records, order, weight=COPIES,
@@ -170,7 +191,7 @@ class TripLoad:
 
 def _write_month(spark: SparkSession, source: MonthSource, month: str, cap: int | None,
                  first_id: int, version_dir: str) -> int:
-    path = f"{version_dir}/{tablestore.month_folder_name(month)}"
+    path = f"{version_dir}/{tablestore.attempt_folder_name(month)}"
     rows, kept = numbered_month_with_count(source(month), cap, first_id)
     rows.write.mode("errorifexists").parquet(path)
     return kept

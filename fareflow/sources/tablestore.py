@@ -89,23 +89,30 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 # Month-committed versions (the trips table)
 
 
-def month_folder_name(month: str) -> str:
-    return f"{month}.{uuid.uuid4().hex[:12]}"
+def attempt_folder_name(part: str) -> str:
+    """A fresh folder name for one write attempt of ``part`` (a month, a batch)."""
+    return f"{part}.{uuid.uuid4().hex[:12]}"
 
 
-def committed_months(spark: SparkSession, version_dir: str) -> dict[str, str]:
-    """Committed month folders of a version, month -> folder path.
+def committed_parts(spark: SparkSession, parent: str) -> dict[str, str]:
+    """Committed ``<part>.<attempt>`` folders under ``parent``, part -> folder path.
 
-    When a month was committed more than once, the folder last in name order
-    is taken; every committed attempt holds the same rows.
+    Folders without a commit marker (a stopped write) are left out. When a part
+    was committed more than once, the folder last in name order is taken; every
+    committed attempt of a part holds the same rows.
     """
-    months: dict[str, str] = {}
-    for name in child_dirs(spark, version_dir):
-        month = name.split(".", 1)[0]
-        path = f"{version_dir.rstrip('/')}/{name}"
+    parts: dict[str, str] = {}
+    for name in child_dirs(spark, parent):
+        part = name.split(".", 1)[0]
+        path = f"{parent.rstrip('/')}/{name}"
         if committed(spark, path):
-            months[month] = path
-    return dict(sorted(months.items()))
+            parts[part] = path
+    return dict(sorted(parts.items()))
+
+
+def committed_months(spark: SparkSession, version_dir: str) -> dict[str, str]:
+    """Committed month folders of a trips table version, month -> folder path."""
+    return committed_parts(spark, version_dir)
 
 
 def current_month_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -119,7 +126,7 @@ def current_month_version(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_months(spark: SparkSession, version_dir: str, schema=None) -> DataFrame:
     """All committed months of a version as one table (empty with ``schema`` if none)."""
-    paths = list(committed_months(spark, version_dir).values())
+    paths = list(committed_parts(spark, version_dir).values())
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed month under {version_dir}")

@@ -38,15 +38,16 @@ def _snapshot_writer(results_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"b{batch_id:012d}"
         spark = batch.sparkSession
-        if name in tablestore.committed_months(spark, results_dir):
+        if name in tablestore.committed_parts(spark, results_dir):
             return
-        batch.write.mode("errorifexists").parquet(f"{results_dir}/{tablestore.month_folder_name(name)}")
+        batch.write.mode("errorifexists").parquet(
+            f"{results_dir}/{tablestore.attempt_folder_name(name)}")
     return write
 
 
 def latest_daily_revenue(spark: SparkSession, results_dir: str) -> DataFrame:
     """The newest committed daily revenue snapshot (empty before the first batch)."""
-    snapshots = tablestore.committed_months(spark, results_dir)
+    snapshots = tablestore.committed_parts(spark, results_dir)
     if not snapshots:
         return spark.createDataFrame([], DAILY_SCHEMA)
     return spark.read.schema(DAILY_SCHEMA).parquet(snapshots[max(snapshots)])

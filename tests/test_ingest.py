@@ -219,7 +219,20 @@ def test_cap_spanning_two_files_takes_the_first_files_in_name_order(spark, scrat
     assert [r.trip_id for r in got] == list(range(1, 8))
     assert [r.pickup_datetime.minute for r in got] == [0, 2, 3, 3, 3, 6, 1]
     assert out.months == [("2024-01", "loaded", 7)]
-    assert ingest.files_reached_by_cap(
-        _records(spark, rows).filter("fare_amount > 0 and trip_distance > 0 and "
-                                     "passenger_count between 1 and 6"), 7)[0] == \
+    clean = _records(spark, rows).filter("fare_amount > 0 and trip_distance > 0 and "
+                                         "passenger_count between 1 and 6")
+    reached, kept = ingest.records_reached_by_cap(clean, 7)
+    assert kept == 7
+    assert sorted({r.source_file for r in reached.collect()}) == \
         ["trips_2024-01_000.parquet", "trips_2024-01_001.parquet"]
+
+
+def test_cap_cuts_the_last_file_at_a_row_block(spark):
+    # One made-up file of 40 clean rows; with blocks of 8 rows a cap of 11 needs two blocks.
+    rows = []
+    for i in range(40):
+        rows += _rec("2024-01", i)
+    clean = _records(spark, rows)
+    reached, kept = ingest.records_reached_by_cap(clean, 11, block_rows=8)
+    assert kept == 11
+    assert sorted(r.source_row for r in reached.collect()) == list(range(16))
