@@ -74,3 +74,12 @@ def test_no_query_pairs_rows_without_a_key(spark, sf0001, label, run):
     plan = _plan(run(spark, sf0001))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in plan, label
+
+
+def test_broadcast_check_respects_each_bound(spark):
+    from fareflow.operators.zonejoin import fits_broadcast
+
+    df = spark.range(50)
+    assert not fits_broadcast(df, max_rows=10)
+    assert fits_broadcast(df, max_rows=100)
+    assert fits_broadcast(df)
