@@ -164,6 +164,9 @@ def expand_copies(df: DataFrame, count_col: str = COPIES, start_col: str = "_sta
     if max_copies is not None and max_copies <= chunk:
         expanded = df.select(*cols, in_place)
     else:
+        # Two branches read the rows; materialize them once instead of twice.
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
         small = df.filter(count <= chunk).select(*cols, in_place)
         big = df.filter(count > chunk).select(
             *cols, count.alias("_n"),
