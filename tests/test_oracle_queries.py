@@ -265,6 +265,15 @@ CASES.update({
                           "month string, status string, rows_kept bigint"),
 })
 
+CASES.update({
+    "airport_trip_share": (pf.run_airport_trip_share, pf.AIRPORT_TRIP_SHARE_SQL, False,
+                           "pickup_month date, airport_trips bigint, airport_revenue double, "
+                           "airport_share_pct double"),
+    "tip_rate_by_hour": (pf.run_tip_rate_by_hour, pf.TIP_RATE_BY_HOUR_SQL, False,
+                         "pickup_hour int, payment_label string, num_trips bigint, "
+                         "tipped_known bigint, tip_pct_of_fare double"),
+})
+
 
 def _schema(df) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
