@@ -236,3 +236,24 @@ def test_cap_cuts_the_last_file_at_a_row_block(spark):
     reached, kept = ingest.records_reached_by_cap(clean, 11, block_rows=8)
     assert kept == 11
     assert sorted(r.source_row for r in reached.collect()) == list(range(16))
+
+
+def test_monthly_files_with_type_drift_and_a_missing_month(spark, scratch_dir):
+    records = _records(spark, _three_months())
+    paths = {}
+    for month in ("2024-01", "2024-03"):
+        month_rows = records.filter(F.col("source_file").contains(month))
+        if month == "2024-03":
+            # This month's files store passenger_count as a double.
+            month_rows = month_rows.withColumn("passenger_count",
+                                               F.col("passenger_count").cast("double"))
+        path = f"{scratch_dir}/files/{month}"
+        month_rows.write.parquet(path)
+        paths[month] = [path]
+    source = ingest.records_from_paths(spark, paths)
+    out = ingest.build_trip_tables(spark, source, f"{scratch_dir}/trips", months=3,
+                                   first_cap=4, later_cap=2)
+    assert [m[:2] for m in out.months] == [("2024-01", "loaded"), ("2024-02", "skipped"),
+                                           ("2024-03", "loaded")]
+    assert out.trips.schema == TRIPS_SCHEMA
+    assert sorted(r.trip_id for r in out.trips.collect()) == list(range(1, 7))
