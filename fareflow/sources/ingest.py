@@ -129,6 +129,10 @@ def records_reached_by_cap(clean: DataFrame, cap: int,
     kept = min(cap, seen)
     if not files:
         return clean.filter(F.lit(False)), 0
+    if seen <= cap:
+        # The cap takes every record of the files it reaches: no row cut is needed.
+        whole = clean if len(files) == len(counts) else clean.filter(F.col("source_file").isin(files))
+        return whole, kept
     last = files[-1]
     before_last = seen - counts[len(files) - 1][1]
     block = F.floor(F.col("source_row") / block_rows)
