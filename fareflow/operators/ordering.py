@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fareflow.operators.zonejoin import BROADCAST_ROW_LIMIT
@@ -65,7 +65,9 @@ def ranged(df: DataFrame, order: Sequence[Column | str], num_partitions: int | N
 
 def _running_sums(df: DataFrame, values: Sequence[str], order: Sequence[Column | str],
                   partition_by: Sequence[str], inclusive: bool, prefix: str,
-                  num_partitions: int | None) -> tuple[DataFrame, DataFrame]:
+                  num_partitions: int | None) -> tuple[DataFrame, Row]:
+    """Running sums plus one row of statistics of the offsets table: its row count,
+    and per value the largest value and the total."""
     partition_by = list(partition_by)
     parted = ranged(df, [*partition_by, *order], num_partitions)
 
