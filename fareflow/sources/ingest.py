@@ -308,7 +308,8 @@ def resume_trip_load(spark: SparkSession, source: MonthSource, trips_dir: str,
 # Runs over a data folder, writing into fresh folders of the shared work area
 
 
-def _zone_loader(spark: SparkSession, data_dir: str, zones_dir: str) -> Callable[[], ZoneLoad]:
+def zone_loader(spark: SparkSession, data_dir: str, zones_dir: str) -> Callable[[], ZoneLoad]:
+    """A zone load over the lookup and fallback tables of a data folder, for ``zones=``."""
     def load() -> ZoneLoad:
         fallback = spark.read.parquet(table_path(data_dir, ZONE_FALLBACK))
         return load_zone_table(spark, table_path(data_dir, ZONE_LOOKUP), fallback, zones_dir)
@@ -320,7 +321,7 @@ def run_build_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "load")
     source = records_by_file_month(read_trip_records(spark, data_dir))
     result = build_trip_tables(spark, source, f"{work}/trips",
-                               zones=_zone_loader(spark, data_dir, f"{work}/zones"))
+                               zones=zone_loader(spark, data_dir, f"{work}/zones"))
     return result.trips
 
 
