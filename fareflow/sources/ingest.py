@@ -304,6 +304,19 @@ def resume_trip_load(spark: SparkSession, source: MonthSource, trips_dir: str,
     return _result(spark, version_dir, status, zone_load)
 
 
+def read_trips_table(spark: SparkSession, trips_dir: str) -> DataFrame:
+    """The loaded trips table: every committed month of its current version."""
+    version = tablestore.current_month_version(spark, trips_dir)
+    if version is None:
+        return spark.createDataFrame([], TRIPS_SCHEMA)
+    return tablestore.read_months(spark, version, TRIPS_SCHEMA)
+
+
+def read_zones_table(spark: SparkSession, zones_dir: str) -> DataFrame:
+    """The loaded zones table: its current committed version."""
+    return tablestore.read_current(spark, zones_dir)
+
+
 # ---------------------------------------------------------------------------
 # Runs over a data folder, writing into fresh folders of the shared work area
 

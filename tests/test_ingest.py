@@ -257,3 +257,12 @@ def test_monthly_files_with_type_drift_and_a_missing_month(spark, scratch_dir):
                                            ("2024-03", "loaded")]
     assert out.trips.schema == TRIPS_SCHEMA
     assert sorted(r.trip_id for r in out.trips.collect()) == list(range(1, 7))
+
+
+def test_loaded_tables_read_back_through_their_current_versions(spark, scratch_dir, sf0001):
+    source = ingest.records_by_file_month(spark.read.parquet(f"{sf0001}/trip_records.parquet"))
+    assert ingest.read_trips_table(spark, f"{scratch_dir}/trips").count() == 0
+    out = ingest.build_trip_tables(spark, source, f"{scratch_dir}/trips", months=2,
+                                   zones=ingest.zone_loader(spark, sf0001, f"{scratch_dir}/zones"))
+    assert ingest.read_trips_table(spark, f"{scratch_dir}/trips").count() == out.trips.count()
+    assert ingest.read_zones_table(spark, f"{scratch_dir}/zones").count() == 267
