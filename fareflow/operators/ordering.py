@@ -14,10 +14,13 @@ The functions here compute the same results with balanced, distributed work:
 3. ``expand_copies``: a collapsed row is expanded back into its copies with
    consecutive positions. Rows with very many copies are first cut into chunks
    that are spread over tasks, so one record cannot overload one task.
-4. ``framed``: for row frames (lag, lead, a moving mean of k rows) numbered rows
-   are cut into fixed-size blocks; the few rows a frame needs from a neighbour
-   block are copied into it ("halo" rows), the window runs per block, and the
-   halo copies are dropped.
+4. ``framed``: for row frames (a moving mean of k rows) numbered rows are cut
+   into fixed-size blocks; the few rows a frame needs from a neighbour block are
+   copied into it ("halo" rows), the window runs per block, and the halo copies
+   are dropped.
+5. ``neighbour_values``: the previous and next value (lag and lead) need no
+   numbering: a lag/lead within each range partition, plus each partition's
+   first and last value carried across partition boundaries.
 """
 
 from __future__ import annotations
@@ -211,3 +214,50 @@ def framed(df: DataFrame, position_col: str, preceding: int, following: int,
 def block_window(position_col: str) -> Window:
     """The per-block window over rows prepared by ``framed``."""
     return Window.partitionBy("_block").orderBy(position_col)
+
+
+def neighbour_values(df: DataFrame, order: Sequence[str], value: str, count_col: str = COPIES,
+                     prev_col: str = "prev", next_col: str = "next",
+                     num_partitions: int | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Expand collapsed rows into their copies, each with the previous and next value
+    in ``order`` (ascending columns), as LAG and LEAD over the expanded rows give.
+
+    Rows must be unique on ``order``. Copies of a row are adjacent, so only a
+    row's first copy looks back to the row before and only its last copy looks
+    ahead. Row-level lag and lead run within each range partition; each
+    partition's first and last value (a table of one row per partition, a
+    proven bound, broadcast) supply the neighbours across partition edges.
+    """
+    parted = ranged(df, [F.col(c) for c in order], num_partitions)
+    key = F.struct(*[F.col(c) for c in order])
+    boxed = F.struct(F.col(value).alias("v"))
+    edges = parted.groupBy(PART).agg(F.min_by(boxed, key).alias("_first"),
+                                     F.max_by(boxed, key).alias("_last"),
+                                     F.max(count_col).alias("_most"))
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
+    carried = edges.select(PART, "_most",
+                           F.last("_last", ignorenulls=True).over(before).alias("_edge_prev"),
+                           F.first("_first", ignorenulls=True).over(after).alias("_edge_next")) \
+        .checkpoint(eager=True)
+    most = carried.agg(F.max("_most")).first()[0] or 0
+
+    w = Window.partitionBy(PART).orderBy(*order)
+    local = parted.select("*", F.lag(boxed).over(w).alias("_lag"),
+                          F.lead(boxed).over(w).alias("_lead"))
+    joined = local.join(F.broadcast(carried.drop("_most")), PART)
+    rows = joined.select(
+        *df.columns,
+        F.when(F.col("_lag").isNull(), F.col("_edge_prev.v")).otherwise(F.col("_lag.v"))
+        .alias("_row_prev"),
+        F.when(F.col("_lead").isNull(), F.col("_edge_next.v")).otherwise(F.col("_lead.v"))
+        .alias("_row_next"),
+        F.lit(0).cast("bigint").alias("_zero"), F.col(count_col).alias("_row_copies"))
+    copies = expand_copies(rows, count_col, "_zero", "_copy_index", chunk=chunk, max_copies=most)
+    first_copy = F.col("_copy_index") == 0
+    last_copy = F.col("_copy_index") == F.col("_row_copies") - 1
+    out_cols = [c for c in df.columns if c != count_col]
+    return copies.select(
+        *out_cols,
+        F.when(first_copy, F.col("_row_prev")).otherwise(F.col(value)).alias(prev_col),
+        F.when(last_copy, F.col("_row_next")).otherwise(F.col(value)).alias(next_col))

@@ -19,6 +19,7 @@ from fareflow.operators.ordering import (
     dense_numbers_with_max,
     expand_copies,
     framed,
+    neighbour_values,
 )
 from fareflow.operators.zonejoin import bounded_broadcast
 from fareflow.plans.trips import CLEAN_TRIPS_SQL, load_trips
@@ -107,15 +108,17 @@ FROM trips
 
 
 def neighbor_fares(trips: DataFrame) -> DataFrame:
-    """Each trip's fare with the previous and next trip's fare in pickup order."""
+    """Each trip's fare with the previous and next trip's fare in pickup order.
+
+    Copies of a record are adjacent in this order, so the lag and lead are taken
+    per record and across range-partition edges (``neighbour_values``); no
+    numbering of the trips is needed.
+    """
     cols = ("source_file", "source_row", "pickup_datetime", "fare_amount")
-    numbered = _numbered_trips(trips, cols, pickup_order())
-    blocks = framed(numbered, "_pos", preceding=1, following=1)
-    w = block_window("_pos")
-    return blocks.select(*cols, "_halo",
-                         F.lag("fare_amount").over(w).alias("prev_fare"),
-                         F.lead("fare_amount").over(w).alias("next_fare")) \
-        .filter(~F.col("_halo")).drop("_halo")
+    records = collapse_copies(trips.select(*cols))
+    out = neighbour_values(records, ["pickup_datetime", "source_file", "source_row"],
+                           "fare_amount", prev_col="prev_fare", next_col="next_fare")
+    return out.select(*cols, "prev_fare", "next_fare")
 
 
 def run_neighbor_fares(spark: SparkSession, data_dir: str) -> DataFrame:

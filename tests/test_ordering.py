@@ -108,3 +108,15 @@ def test_numbering_holds_when_adaptive_execution_coalesces_ranges(spark, table):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 13])
+def test_neighbour_values_match_lag_and_lead(spark, table, parts):
+    from fareflow.operators.ordering import neighbour_values
+
+    records = collapse_copies(table.drop("g"))
+    got = neighbour_values(records, ["k", "id"], "v", num_partitions=parts, chunk=5)
+    w = Window.orderBy("k", "id")
+    want = table.drop("g").select("k", "id", "v", F.lag("v").over(w).alias("prev"),
+                                  F.lead("v").over(w).alias("next"))
+    assert _sorted(got.collect()) == _sorted(want.collect())
