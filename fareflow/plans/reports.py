@@ -1,9 +1,10 @@
 """Reports printed after a load, and the flagship zone-revenue analysis.
 
-All of them aggregate before anything is ordered, so the only trip-sized work
-is a scan, a broadcast join to the zone lookup and a partial aggregation; the
-shuffle carries one row per group and map partition, however many trips there
-are and however skewed the pickup zones.
+The grouped reports aggregate before anything is ordered, so their trip-sized
+work is a scan, a broadcast join to the zone lookup and a partial aggregation;
+the shuffle carries one row per group and map partition, however many trips
+there are and however skewed the pickup zones. The trip preview is a top-n in
+file order (``TakeOrderedAndProject``: n rows per partition reach the merge).
 """
 
 from __future__ import annotations
