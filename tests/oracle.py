@@ -42,13 +42,15 @@ def _sort_key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def same_value(a, b, rel=1e-9) -> bool:
+def same_value(a, b) -> bool:
+    """Equal values; doubles must agree to the last bit (both sides use exact sums and
+    the same order of floating-point operations)."""
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, float) and math.isnan(a):
             return isinstance(b, float) and math.isnan(b)
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+        return float(a) == float(b)
     return a == b
 
 
