@@ -64,6 +64,7 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, results_dir: str,
 
 
 def run_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and fare revenue kept by a stream over the data folder's trip record files."""
     work = new_work_dir(spark, "stream_daily")
     query = start_daily_revenue(spark, data_dir, f"{work}/daily", f"{work}/checkpoint")
     query.awaitTermination()
@@ -108,6 +109,8 @@ def start_hourly_pickups(spark: SparkSession, source_dir: str, out_path: str, ch
 
 
 def run_stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone from a stream of the data folder's trip record files, each hour
+    written once the watermark (2 hours of lateness) has passed it."""
     work = new_work_dir(spark, "stream_hourly")
     query = start_hourly_pickups(spark, data_dir, f"{work}/hourly", f"{work}/checkpoint")
     query.awaitTermination()
