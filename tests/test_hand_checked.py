@@ -155,3 +155,20 @@ def test_payment_report_groups_by_code(trips):
     assert len(rows) == 6
     unknown = [r.percentage for r in rows if r.payment_method == "Unknown"]
     assert unknown == [12.5, 12.5]
+
+
+def test_zone_search_takes_wildcards_literally(spark):
+    from fareflow.plans.relational import zone_name_search
+
+    # Made-up zone names with LIKE wildcard characters and mixed case.
+    rows = [(1, "Upper West"), (2, "UPPER X"), (3, "Up%per"), (4, "Park_Side"), (5, "a\\b Park"),
+            (6, None)]
+    zones = spark.createDataFrame(rows, "LocationID bigint, Zone string")
+
+    def ids(prefix, text):
+        return sorted(r.location_id for r in zone_name_search(zones, prefix, text).collect())
+
+    assert ids("Upper", "Park") == [1, 4, 5]
+    assert ids("Up%", "zzz") == [3]
+    assert ids("zzz", "k_S") == [4]
+    assert ids("a\\b", "zzz") == [5]
