@@ -195,7 +195,11 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return replaced.select(*columns)
 
 
+def configured_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on, from the session's spark.fareflow.surrogate.key."""
+    return spark.conf.get("spark.fareflow.surrogate.key", "fareflow")
+
+
 def run_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced, and how many entities it held."""
-    key = spark.conf.get("spark.fareflow.surrogate.key", "fareflow")
-    return replace_entities(read_table(spark, data_dir, "documents"), key).select("row.doc_id", "text", "n_replaced")
+    return replace_entities(read_table(spark, data_dir, "documents"), configured_key(spark)).select("row.doc_id", "text", "n_replaced")
