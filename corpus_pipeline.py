@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import decontaminate, mixing, neardup, quality, surrogates
+from fareflow.llm import decontaminate, mixing, neardup, surrogates, textquality
 from fareflow.llm.staging import read_table, stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.learned(spark, docs, data_dir)
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= quality.MIN_SCORE).drop("quality_score")
+    model = textquality.learned(spark, docs, data_dir)
+    return textquality.score_quality(docs, model).where(F.col("quality_score") >= textquality.MIN_SCORE).drop("quality_score")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
