@@ -79,11 +79,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return first, np.flatnonzero(ends) + 1, np.searchsorted(first, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of all prefixes of data, the empty one first."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data))[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    return total
+
+
+def run_hashes(prefixes: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, from the hashes of all prefixes."""
+    return mix((prefixes[starts + sizes] - prefixes[starts]) * _power_table(_INVERSE, len(prefixes))[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    return run_hashes(prefix_hashes(data), starts, ends - starts)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
