@@ -3,9 +3,11 @@
 A document is the set of its word shingles. Many universal hash functions each
 keep their minimum over the set; bands of minima make buckets in which similar
 sets meet. Within a bucket, members are compared with one leader first, which links
-a group of any size with as many comparisons as it has members. Buckets that still
-hold several components after a few leaders get every comparison between their
-components. Low bits of the minima screen candidates; the full sets decide.
+a group of any size with as many comparisons as it has members. In buckets that still
+hold several components, a document too much of which no other one shares cannot link
+and leaves; the others are compared in full, in blocks of a few thousand sets by matrix
+products, and only what connects them is returned. Low bits of the minima screen the
+leaders' candidates; the full sets decide.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 HASHES = 128
 BAND_HASHES = 5
-LEADER_ROUNDS = 3
+#: Sets of a bucket that one task compares with as many others.
+BLOCK_SETS = 2000
 SEED = 11
 
 
@@ -103,6 +106,62 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (distance <= allowed)
 
 
+def _shingles(size: int):
+    """Arrow function: (id, shingles) of each text."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column("text")):
+                sets = [s.view(np.int64) for s in shingle_sets(data, offsets, size)]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(sets)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+    return scan
+
+
+def _connections(percent: int):
+    """Arrow function: (a, b) pairs that connect the sets of one pair of blocks as their links do."""
+    def linked(sets: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([len(x) for x in sets], dtype=np.float32)
+        owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+        _, column, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        keep = owners[column] > 1
+        owner, column = owner[keep], (np.cumsum(owners > 1) - 1)[column[keep]]
+        both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+            part = (column >= start) & (column < start + 4096)
+            held = np.zeros((len(sets), 4096), dtype=np.float32)
+            held[owner[part], column[part] - start] = 1
+            both += held @ held.T
+        return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+    def connect(table: pa.Table) -> pa.Table:
+        ids = table.column("id").to_numpy()
+        links = linked([x.values.to_numpy() for x in table.column("shingles")])
+        waiting, found = np.ones(len(ids), dtype=bool), []
+        for start in range(len(ids)):
+            if waiting[start]:
+                reached, front = np.zeros(len(ids), dtype=bool), np.array([start])
+                while len(front):
+                    reached[front] = True
+                    front = np.flatnonzero(links[front].any(axis=0) & ~reached)
+                waiting &= ~reached
+                reached[start] = False
+                found.append((np.full(reached.sum(), ids[start]), ids[reached]))
+        return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+    return connect
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with the bucket's number of sets and the smallest."""
+    several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("smallest"), F.count("*").alias("size"))
+    return members.drop("smallest", "size").join(several.where("x < y").select("bucket", "smallest", "size"), "bucket")
+
+
+def _with_leaders(members: DataFrame, rank: Column) -> DataFrame:
+    """Each member beside the member of its bucket that ranks highest, if they are in different components."""
+    other = F.struct(F.col("id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"), F.col("component").alias("other"))
+    leaders = members.groupBy("bucket").agg(F.max_by(other, F.struct(rank, -F.col("id"))).alias("leader")).select("bucket", "leader.*")
+    return members.join(leaders, "bucket").where(F.col("component") != F.col("other"))
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
@@ -116,33 +175,37 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
         _signatures(size), "doc_id long, n_shingles long, set_hash array<long>, bits array<long>, bands array<long>"), "signatures")
     sets = stage(signed.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("s"), F.first("bands").alias("bands")), "sets")
-    buckets = sets.select("id", "n", "s", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    buckets = stage(buckets.join(shared, "bucket"), "buckets")
-    needed = buckets.select("id").distinct()
-    texts = stage(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed, "id"), "texts")
+    members = sets.select("id", "n", "s", F.col("id").alias("component"), F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = stage(members.join(shared, "bucket"), "members")
+    popular = members.groupBy("id").agg(F.sum("members").alias("popular"))
+    texts = stage(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(popular.select("id"), "id"), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The (a, b) pairs that are links, compared in the order of b so that its set is made once."""
+        """The pairs that are links; sets are compared in full."""
+        pairs = pairs.where(_may_link(percent)).select(F.col("id").alias("a"), "b").distinct()
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
         return stage(both.select("a", "b", "left", "right").mapInArrow(_similar(size, percent), "a long, b long"), "links")
 
-    links = labels = None
-    for turn in range(LEADER_ROUNDS + 1):
-        open_buckets = buckets.withColumn("component", F.col("id"))
-        if labels is not None:
-            open_buckets = buckets.join(labels.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-            mixed = open_buckets.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-            open_buckets = stage(open_buckets.join(mixed, "bucket"), "open")
-        others = (open_buckets.select("bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"), F.col("component").alias("other")))
-        if turn < LEADER_ROUNDS:
-            leader = F.min_by(F.struct("b", "m", "t", "other"), F.xxhash64(F.lit(turn), "b"))
-            others = others.groupBy("bucket").agg(leader.alias("leader")).select("bucket", "leader.*")
-        apart = (F.col("component") != F.col("other")) if turn < LEADER_ROUNDS else (F.col("component") < F.col("other"))
-        found = confirmed(open_buckets.join(others, "bucket").where(apart & _may_link(percent)).select(F.col("id").alias("a"), "b").distinct())
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
+    links = confirmed(_with_leaders(members.join(popular, "id"), F.col("popular")))
+    labels = connected_components(links)
+    apart = stage(_mixed(members.drop("component").join(labels.withColumnRenamed("vertex", "id"), "id", "left")
+                         .withColumn("component", F.coalesce("component", "id"))), "apart")
+    shingles = (texts.join(apart.select("id").distinct(), "id").select("id", "text")
+                .mapInArrow(_shingles(size), "id long, shingles array<long>"))
+    unshared = (shingles.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+                .agg(F.count("*").alias("owners"), F.min("id").alias("id")).where("owners = 1")
+                .groupBy("id").agg(F.count("*").alias("unshared")))
+    common = F.col("n") - F.coalesce("unshared", F.lit(0))
+    partner = F.greatest("smallest", F.ceil(F.col("n") * percent / 100))
+    apart = stage(_mixed(apart.join(unshared, "id", "left").where(100 * common >= percent * (F.col("n") + partner - common))), "apart")
+    blocks = F.ceil(F.col("size") / BLOCK_SETS)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    paired = (apart.select("bucket", "id", "size").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+              .select("id", F.struct("bucket", F.least(own, "other").alias("x"), F.greatest(own, "other").alias("y")).alias("blocks")))
+    found = paired.join(shingles, "id").groupBy("blocks").applyInArrow(_connections(percent), "a long, b long")
+    labels = connected_components(links.unionByName(found))
     classes = sets.join(labels.withColumnRenamed("vertex", "id"), "id", "left").select("set_hash", F.coalesce("component", "id").alias("component"))
     return signed.join(classes, "set_hash", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
