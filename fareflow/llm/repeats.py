@@ -27,7 +27,7 @@ ANCHOR_BYTES = 16
 #: Texts of about this many bytes are combined before anchors are sent to other executors.
 COMBINE_BYTES = 24 << 20
 #: Pieces sorted in one collection, but for an anchor with more of them.
-COLLECTION_PIECES = 4000
+COLLECTION_PIECES = 8000
 
 _PACKED = "bucket int, docs binary, doc binary, position binary, anchor binary, around binary"
 _PLACES = "doc_id long, position int, anchor long"
@@ -65,6 +65,22 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text, place - offsets[text], grams[place], around
 
 
+def _packed_bytes(values: np.ndarray, size: int) -> bytes:
+    """The low size bytes of each value, all first bytes first, so that little-used ones compress."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def _unpacked(rows: list[bytes], size: int) -> list[np.ndarray]:
+    """Inverse of _packed_bytes for each row."""
+    out = []
+    for row in rows:
+        planes = np.frombuffer(row, dtype=np.uint8).reshape(size, -1)
+        values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+        values[:, :size] = planes.T
+        out.append(values.view("<u8").ravel())
+    return out
+
+
 def _anchor_rows(length: int, buckets: int):
     """Arrow function: anchors packed by bucket; of equal surroundings only the smallest doc_id is sent on.
 
@@ -72,8 +88,8 @@ def _anchor_rows(length: int, buckets: int):
     """
     def packed(bucket: int, doc: np.ndarray, position: np.ndarray, anchor: np.ndarray, around: np.ndarray) -> tuple:
         docs, number = np.unique(doc, return_inverse=True)
-        return (bucket, docs.tobytes(), number.astype(np.uint32).tobytes(), position.astype(np.uint32).tobytes(),
-                (anchor >> np.uint64(32)).astype(np.uint32).tobytes(), around.tobytes())
+        return (bucket, docs.tobytes(), _packed_bytes(number, 4), _packed_bytes(position, 4),
+                _packed_bytes(anchor >> np.uint64(32), 4), _packed_bytes(around, 7))
 
     def combined(found: list[tuple]) -> Iterator[pa.RecordBatch]:
         doc, position, anchor, around = (np.concatenate(x) for x in zip(*found))
@@ -117,9 +133,8 @@ def _places(table: pa.Table) -> pa.Table:
     """
     rows = table.to_pydict()
     docs = [np.frombuffer(x, dtype=np.int64) for x in rows["docs"]]
-    doc = np.concatenate([d[np.frombuffer(x, dtype=np.uint32)] for d, x in zip(docs, rows["doc"])])
-    position, anchor, around = (np.concatenate([np.frombuffer(x, dtype=t) for x in rows[n]]) for n, t in (
-        ("position", np.uint32), ("anchor", np.uint32), ("around", np.uint64)))
+    doc = np.concatenate([d[x] for d, x in zip(docs, _unpacked(rows["doc"], 4))])
+    position, anchor, around = (np.concatenate(_unpacked(rows[n], size)) for n, size in (("position", 4), ("anchor", 4), ("around", 7)))
     bucket = rows["bucket"][0]
     if bucket < 0:
         asked = np.zeros(len(doc), dtype=bool)
@@ -140,95 +155,78 @@ def _places(table: pa.Table) -> pa.Table:
 
 
 def _pieces(length: int):
-    """Arrow function: the bytes around each asked anchor."""
+    """Arrow function: the bytes around each asked anchor, filled up with 255 (never in UTF-8) beyond the text's ends."""
+    before = length - ANCHOR_BYTES
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places"))):
-                data = text.as_py().encode()
+                data = b"\xff" * before + text.as_py().encode() + b"\xff" * length
                 places = places.values
                 at = places.field("position").to_numpy()
-                start = np.maximum(at - (length - ANCHOR_BYTES), 0)
-                pieces = [data[a:b + length] for a, b in zip(start, at)]
+                pieces = [data[a:a + before + length] for a in at.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [places.field("anchor"), pa.array(np.full(len(at), doc_id.as_py())), pa.array(start.astype(np.int32)), pa.array(pieces, pa.binary())],
+                    [places.field("anchor"), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at - np.int32(before)), pa.array(pieces, pa.binary())],
                     names=["anchor", "doc_id", "start", "piece"])
     return cut
 
 
-def sorted_suffixes(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes of all strings in order: string number, suffix length, common prefix with the one before.
+def sorted_columns(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort strings of one length by ever longer suffixes; yields (order, common) after each round.
 
-    symbols holds the strings aligned to the right, one a row. Round n inserts each
-    string's suffix of length n. The suffixes that start with a symbol stand in the
-    order in which that symbol stands in the transform, which gives the place of the
-    new ones; a common prefix is one longer than the smallest between the two old
-    places.
+    symbols holds one string a row. A round puts one more symbol in front of every
+    string's suffix. The suffixes that start with a symbol keep the order in which that
+    symbol stood before the shorter ones, which is the collection's Burrows-Wheeler
+    transform; common is how many symbols each suffix shares with the one sorted before
+    it: one more than the smallest such number between their old places.
     """
-    count, width = symbols.shape
-    codes = symbols.astype(np.uint16) + 1
-    everyone = np.arange(count)
-    owner, length = everyone.astype(np.int32), np.zeros(count, dtype=np.uint8)
-    common = np.zeros(count, dtype=np.uint8)
-    before = np.where(sizes > 0, codes[:, -1], 0).astype(np.uint16)
-    place = everyone.copy()
-    for n in range(1, width + 1):
-        growing = np.flatnonzero(sizes >= n)
-        old = place[growing]
-        order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
-        mine = rank[old]
-        new = count + mine - np.count_nonzero(before == 0)
-        above, below = order[mine - 1], order[np.minimum(mine + 1, len(order) - 1)]
-        has_above = (mine > 0) & (before[above] == before[old])
-        has_below = (mine + 1 < len(order)) & (before[below] == before[old])
-        padded = np.append(common, np.uint8(0))
-
-        def shortest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return np.minimum.reduceat(padded, np.stack([a + 1, b + 1], axis=1).ravel())[::2] + np.uint8(1) if len(a) else np.zeros(0, dtype=np.uint8)
-
-        fresh = np.zeros(len(order) + len(growing), dtype=bool)
-        fresh[new] = True
-        merged = []
-        for values in (owner, length, common, before):
-            wider = np.zeros(len(fresh), dtype=values.dtype)
-            wider[~fresh] = values
-            merged.append(wider)
-        common_below = shortest(old[has_below], below[has_below])
-        common_above = shortest(above[has_above], old[has_above])
-        owner, length, common, before = merged
-        owner[new], length[new] = growing, n
-        common[new[has_below] + 1] = common_below
-        common[new[has_above]] = common_above
-        before[new] = np.where(sizes[growing] > n, codes[growing, width - 1 - n], 0) if n < width else 0
-        place[growing] = new
-    return owner, length, common
+    columns = np.ascontiguousarray(symbols.T)
+    order = np.arange(len(symbols))
+    common = np.zeros(len(symbols), dtype=np.uint8)
+    for column in columns[::-1]:
+        transform = column[order]
+        moved = np.argsort(transform, kind="stable")
+        same = np.flatnonzero(transform[moved[1:]] == transform[moved[:-1]]) + 1
+        between = np.stack([moved[same - 1] + 1, moved[same] + 1], axis=1).ravel()
+        longer = np.zeros(len(order), dtype=np.uint8)
+        if len(same):
+            longer[same] = np.minimum.reduceat(np.append(common, np.uint8(0)), between)[::2] + np.uint8(1)
+        order, common = order[moved], longer
+        yield order, common
+
+
+def earlier_windows(symbols: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """(string, window start): whether a string of a smaller doc holds the same window there."""
+    width = symbols.shape[1]
+    hits = np.zeros((len(symbols), width - length + 1), dtype=bool)
+    for size, (order, common) in enumerate(sorted_columns(symbols), 1):
+        if size >= length:
+            classes = np.flatnonzero(np.append(True, common[1:] < length))
+            owners = doc[order]
+            earliest = np.repeat(np.minimum.reduceat(owners, classes), np.diff(np.append(classes, len(order))))
+            hits[order, width - size] = owners > earliest
+    return hits
 
 
 def _compared(length: int):
-    """Arrow function: runs of bytes whose windows an earlier document of the same anchor holds."""
-    def spans(pieces: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.array([len(p) for p in pieces])
-        width = int(sizes.max())
-        symbols = np.frombuffer(b"".join(p.rjust(width, b"\0") for p in pieces), dtype=np.uint8).reshape(-1, width)
-        owner, size, common = sorted_suffixes(symbols, sizes)
-        classes = np.flatnonzero((common < length) | (np.arange(len(common)) == 0))
-        earliest = np.repeat(np.minimum.reduceat(doc[owner], classes), np.diff(np.append(classes, len(owner))))
-        hit = np.flatnonzero((size >= length) & (doc[owner] > earliest))
-        at = start[owner[hit]] + sizes[owner[hit]] - size[hit]
-        order = np.lexsort((at, owner[hit]))
-        piece, at = owner[hit][order], at[order]
-        first = np.flatnonzero(np.append(True, (np.diff(piece) != 0) | (np.diff(at) != 1))) if len(at) else np.zeros(0, dtype=np.int64)
-        last = np.append(first[1:], len(at)) - 1
-        return doc[piece[first]], at[first], at[last] + length
+    """Arrow function: runs of bytes whose windows an earlier document has around the same anchor."""
+    def spans(pieces: pa.Array, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        width = 2 * length - ANCHOR_BYTES
+        symbols = np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8).reshape(-1, width)
+        hits = earlier_windows(symbols, doc, length)
+        filled = symbols == 255
+        hits &= ~(filled[:, :hits.shape[1]] | filled[:, length - 1:])
+        edges = np.diff(np.pad(hits, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        piece, first = np.nonzero(edges == 1)
+        last = np.nonzero(edges == -1)[1]
+        return doc[piece], start[piece] + first, start[piece] + last - 1 + length
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("anchor")
+        table = table.sort_by("anchor").combine_chunks()
         anchor, doc, start = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "start"))
-        pieces = table.column("piece").to_pylist()
-        groups = np.flatnonzero(np.append(True, np.diff(anchor) != 0))
+        pieces = table.column("piece").combine_chunks()
         found, begin = [], 0
-        for end in [*groups[1:], len(anchor)]:
+        for end in [*(np.flatnonzero(np.diff(anchor)) + 1).tolist(), len(anchor)]:
             if end - begin >= COLLECTION_PIECES or end == len(anchor):
                 found.append(spans(pieces[begin:end], doc[begin:end], start[begin:end]))
                 begin = end
@@ -267,8 +265,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     nor from rows with a null doc_id; rows with equal ids count as one document.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("doc_id", "text")
+    if texts.schema["doc_id"].dataType.typeName() != "long":
+        texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = texts.where("doc_id is not null and text is not null")
+    other = texts.where("doc_id is null or text is null").withColumn("spans", F.lit(None).cast("array<struct<start:int,stop:int>>"))
     places = named.mapInArrow(_anchor_rows(length, buckets), _PACKED).groupBy("bucket").applyInArrow(_places, _PLACES)
     before = length - ANCHOR_BYTES
     asked = places.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("position", "anchor")).alias("places"))
@@ -278,7 +279,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = places.where("anchor is null").select(
         "doc_id", F.greatest(F.col("position") - before, F.lit(0)).alias("start"), (F.col("position") + length).alias("stop")).unionByName(compared)
     by_doc = spans.groupBy(F.col("doc_id").alias("span_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(by_doc, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans").mapInArrow(
+    cut = named.join(by_doc, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans")
+    return cut.unionByName(other).mapInArrow(
         _without, "doc_id long, n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")
 
 
