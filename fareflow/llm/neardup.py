@@ -29,6 +29,8 @@ HASHES = 128
 BAND_HASHES = 5
 #: Sets of a bucket that one task compares with as many others.
 BLOCK_SETS = 2000
+#: Shingles of at most this many sets in a block are counted pair by pair, others by matrix product.
+RARE_OWNERS = 24
 SEED = 11
 
 
@@ -122,14 +124,25 @@ def _connections(percent: int):
         sizes = np.array([len(x) for x in sets], dtype=np.float32)
         owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
         _, column, owners = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        keep = owners[column] > 1
-        owner, column = owner[keep], (np.cumsum(owners > 1) - 1)[column[keep]]
         both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        both[np.arange(len(sets)), np.arange(len(sets))] = sizes
+        rare = np.flatnonzero((owners[column] > 1) & (owners[column] <= RARE_OWNERS))
+        rare = rare[np.argsort(column[rare], kind="stable")]
+        for step in range(1, RARE_OWNERS):
+            pair = np.flatnonzero(column[rare[step:]] == column[rare[:-step]])
+            one, other = owner[rare[pair]], owner[rare[pair + step]]
+            np.add.at(both, (one, other), 1)
+            np.add.at(both, (other, one), 1)
+        common = owners > RARE_OWNERS
+        keep = common[column]
+        owner, column = owner[keep], (np.cumsum(common) - 1)[column[keep]]
         for start in range(0, int(column.max(initial=-1)) + 1, 4096):
             part = (column >= start) & (column < start + 4096)
             held = np.zeros((len(sets), 4096), dtype=np.float32)
             held[owner[part], column[part] - start] = 1
-            both += held @ held.T
+            product = held @ held.T
+            np.fill_diagonal(product, 0)
+            both += product
         return 100 * both >= percent * (sizes[:, None] + sizes - both)
 
     def connect(table: pa.Table) -> pa.Table:
