@@ -19,9 +19,11 @@ load runs over one table of all records (selected by the month named in
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ from fareflow.sources.quality import file_month
 from fareflow.sources.tables import read_trip_records, table_path
 from fareflow.sources.zones import ZoneLoad, load_zone_table
 
+LOG = logging.getLogger(__name__)
+
+# Caps of the small example load; loads keep every clean record unless told otherwise.
 FIRST_CAP = 100_000
 LATER_CAP = 50_000
 DEFAULT_YEAR = 2024
@@ -60,6 +65,12 @@ class MonthMissing(LookupError):
     """A month has no source records."""
 
 
+def is_unreadable(err: Exception) -> bool:
+    """Whether an error says that source files are missing or cannot be read as records."""
+    marks = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "is not a Parquet file")
+    return isinstance(err, (MonthMissing, AnalysisException)) or any(m in str(err) for m in marks)
+
+
 def months_of(year: int, n: int) -> list[str]:
     """'YYYY-01' .. 'YYYY-n' for n in 1..12."""
     if not 1 <= n <= 12:
@@ -70,23 +81,14 @@ def months_of(year: int, n: int) -> list[str]:
 def records_by_file_month(records: DataFrame) -> MonthSource:
     """Month source over one table of all raw records, by the month in ``source_file``.
 
-    The names of the source files are listed once (a scan of one dictionary-
-    encoded column); each month is then selected with ``source_file IN (...)``,
-    a filter Parquet evaluates against row-group statistics, so a month's load
-    reads little beyond that month's files.
+    The month's text is also looked for as a plain substring, a filter that reaches
+    the Parquet scan.
     """
-    files_by_month: dict[str, list[str]] = {}
-
     def source(month: str) -> DataFrame:
-        if not files_by_month:
-            names = records.select("source_file", file_month().alias("m")).distinct().collect()
-            for name, m in names:
-                files_by_month.setdefault(m, []).append(name)
-            files_by_month.setdefault("", [])
-        files = sorted(files_by_month.get(month, []))
-        if not files:
+        found = records.filter(F.col("source_file").contains(month) & (file_month() == month))
+        if found.isEmpty():
             raise MonthMissing(month)
-        return records.filter(F.col("source_file").isin(files))
+        return found
     return source
 
 
@@ -95,60 +97,20 @@ def records_from_paths(spark: SparkSession, paths_by_month: dict[str, list[str]]
 
     A month without paths, or whose files cannot be read, fails when loaded
     and is reported as skipped (or fails the load if it is the first month).
+    Files that do not carry ``source_file`` and ``source_row`` get them from
+    their own name and row order.
     """
     def source(month: str) -> DataFrame:
         paths = paths_by_month.get(month)
         if not paths:
             raise MonthMissing(month)
-        return spark.read.parquet(*paths)
+        records = spark.read.parquet(*paths)
+        places = {"source_file": "_metadata.file_name", "source_row": "_metadata.row_index"}
+        return records.select("*", *[F.col(field).alias(name) for name, field in places.items()
+                                     if name not in records.columns])
     return source
 
 
-# Rows per source_row block when cutting the file a month's cap lands in.
-CAP_BLOCK_ROWS = 1 << 20
-
-
-def records_reached_by_cap(clean: DataFrame, cap: int,
-                           block_rows: int = CAP_BLOCK_ROWS) -> tuple[DataFrame, int]:
-    """The part of ``clean`` that can hold the first ``cap`` records in (source_file,
-    source_row) order, and the number of records kept.
-
-    Files are contiguous in that order, so the cap is reached within a prefix of
-    the files sorted by name; in the last of them, within a prefix of its
-    ``source_row`` blocks. Both are found from small count tables (one row per
-    file, one per block of the last file), so a capped month's numbering covers
-    at most ``cap + block_rows`` source rows however large its files are.
-    """
-    counts = sorted(clean.groupBy("source_file").count().collect())
-    files, seen = [], 0
-    for name, n in counts:
-        if seen >= cap:
-            break
-        files.append(name)
-        seen += n
-    kept = min(cap, seen)
-    if not files:
-        return clean.filter(F.lit(False)), 0
-    if seen <= cap:
-        # The cap takes every record of the files it reaches: no row cut is needed.
-        whole = clean if len(files) == len(counts) else clean.filter(F.col("source_file").isin(files))
-        return whole, kept
-    last = files[-1]
-    before_last = seen - counts[len(files) - 1][1]
-    block = F.floor(F.col("source_row") / block_rows)
-    blocks = sorted(clean.filter(F.col("source_file") == last)
-                    .groupBy(block.alias("b")).count().collect())
-    through, cumulative = None, before_last
-    for b, n in blocks:
-        cumulative += n
-        through = b
-        if cumulative >= cap:
-            break
-    reached = F.col("source_file").isin(files[:-1]) | (
-        (F.col("source_file") == last) & (F.col("source_row") < (through + 1) * block_rows))
-    return clean.filter(reached), kept
-
-
 def numbered_month_with_count(raw: DataFrame, cap: int | None,
                               first_id: int) -> tuple[DataFrame, int]:
     """One month's clean records, capped and numbered ``first_id + 1, first_id + 2, ...``,
@@ -156,12 +118,8 @@ def numbered_month_with_count(raw: DataFrame, cap: int | None,
 
     Keeps the first ``cap`` clean records in (source_file, source_row) order
     (all of them when ``cap`` is None); copies of a record are separate rows.
-    With a cap, only the files the cap reaches are numbered, so the work of a
-    capped month does not grow with the month's size.
     """
     clean = raw.filter(is_clean()).select("source_file", "source_row", *conformed())
-    if cap is not None:
-        clean, kept = records_reached_by_cap(clean, cap)
     records = collapse_copies(clean)
     order = [F.col("source_file"), F.col("source_row")]
     numbered, most, total = dense_numbers_with_max(records, order, weight=COPIES,
@@ -169,8 +127,7 @@ def numbered_month_with_count(raw: DataFrame, cap: int | None,
     if cap is not None:
         numbered = numbered.filter(F.col("_start") <= cap).withColumn(
             COPIES, F.least(F.col(COPIES), F.lit(cap) - F.col("_start") + 1))
-    else:
-        kept = total
+    kept = total if cap is None else min(cap, total)
     rows = expand_copies(numbered, COPIES, "_start", "_pos", max_copies=most)
     out = rows.select((F.lit(first_id).cast("bigint") + F.col("_pos")).alias("trip_id"),
                       *[c.name for c in TRIPS_SCHEMA.fields if c.name != "trip_id"])
@@ -204,11 +161,19 @@ def _write_month(spark: SparkSession, source: MonthSource, month: str, cap: int
 def _load_months(spark: SparkSession, source: MonthSource, months: list[str],
                  caps: list[int | None], version_dir: str, first_id: int,
                  must_load_first: bool) -> list[tuple[str, str, int]]:
+    """Load months in order; one that is missing or unreadable is skipped with a warning.
+
+    Any other error stops the load. The months before it stay committed, and a
+    resumed load goes on from there.
+    """
     status = []
     for i, (month, cap) in enumerate(zip(months, caps)):
         try:
             kept = _write_month(spark, source, month, cap, first_id, version_dir)
         except Exception as err:
+            if not is_unreadable(err):
+                raise
+            LOG.warning("month %s skipped: %s", month, str(err).splitlines()[0] if str(err) else type(err).__name__)
             if i == 0 and must_load_first:
                 raise LoadFailed(f"first month {month} could not be loaded: {err}") from err
             status.append((month, SKIPPED, 0))
@@ -229,7 +194,7 @@ def _result(spark: SparkSession, version_dir: str, status: list, zones: ZoneLoad
 
 def build_trip_tables(spark: SparkSession, source: MonthSource, trips_dir: str,
                       months: int = DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
-                      first_cap: int | None = FIRST_CAP, later_cap: int | None = LATER_CAP,
+                      first_cap: int | None = None, later_cap: int | None = None,
                       zones: Callable[[], ZoneLoad] | None = None) -> TripLoad:
     """The whole load: zones (when given), then months 1..``months`` of ``year``.
 
@@ -239,10 +204,11 @@ def build_trip_tables(spark: SparkSession, source: MonthSource, trips_dir: str,
     the earlier tables current; a later one is skipped and reported.
     """
     month_list = months_of(year, months)
-    zone_load = zones() if zones is not None else None
     version_dir = tablestore.next_version_dir(spark, trips_dir)
     status = _load_months(spark, source, month_list, _caps(len(month_list), first_cap, later_cap),
                           version_dir, 0, must_load_first=True)
+    # Only now, so that a failed load leaves the earlier zones table current too.
+    zone_load = zones() if zones is not None else None
     return _result(spark, version_dir, status, zone_load)
 
 
@@ -255,7 +221,7 @@ def largest_trip_id(spark: SparkSession, version_dir: str | None) -> int:
 
 
 def append_trip_month(spark: SparkSession, source: MonthSource, trips_dir: str, month: str,
-                      cap: int | None = LATER_CAP) -> tuple[DataFrame, tuple[str, str, int]]:
+                      cap: int | None = None) -> tuple[DataFrame, tuple[str, str, int]]:
     """Append one month to the current trips table, numbering on from its largest id.
 
     Earlier months are not rewritten: the month is committed as a new folder of
@@ -277,7 +243,7 @@ def append_trip_month(spark: SparkSession, source: MonthSource, trips_dir: str,
 
 def resume_trip_load(spark: SparkSession, source: MonthSource, trips_dir: str,
                      months: int = DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
-                     first_cap: int | None = FIRST_CAP, later_cap: int | None = LATER_CAP,
+                     first_cap: int | None = None, later_cap: int | None = None,
                      zones: Callable[[], ZoneLoad] | None = None) -> TripLoad:
     """Finish a stopped load so that the table equals an uninterrupted load.
 
@@ -333,21 +299,35 @@ def run_build_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load zones and months 2024-01..2024-03 of a data folder; return the trips table."""
     work = new_work_dir(spark, "load")
     source = records_by_file_month(read_trip_records(spark, data_dir))
-    result = build_trip_tables(spark, source, f"{work}/trips",
+    result = build_trip_tables(spark, source, f"{work}/trips", first_cap=FIRST_CAP, later_cap=LATER_CAP,
                                zones=zone_loader(spark, data_dir, f"{work}/zones"))
     return result.trips
 
 
+def run_load_every_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every clean record of months 2024-01..2024-03; return the trips table."""
+    source = records_by_file_month(read_trip_records(spark, data_dir))
+    return build_trip_tables(spark, source, f"{new_work_dir(spark, 'load')}/trips").trips
+
+
+def run_resume_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load 2024-01 alone, as a load that then stops does, and resume it up to 2024-03."""
+    work = new_work_dir(spark, "resume")
+    source = records_by_file_month(read_trip_records(spark, data_dir))
+    build_trip_tables(spark, source, f"{work}/trips", months=1, first_cap=FIRST_CAP)
+    return resume_trip_load(spark, source, f"{work}/trips", first_cap=FIRST_CAP, later_cap=LATER_CAP).trips
+
+
 def run_append_trip_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 2024-01..2024-03, then append 2024-04; return the appended rows."""
     work = new_work_dir(spark, "append")
     source = records_by_file_month(read_trip_records(spark, data_dir))
-    build_trip_tables(spark, source, f"{work}/trips")
-    appended, _ = append_trip_month(spark, source, f"{work}/trips", f"{DEFAULT_YEAR}-04")
+    build_trip_tables(spark, source, f"{work}/trips", first_cap=FIRST_CAP, later_cap=LATER_CAP)
+    appended, _ = append_trip_month(spark, source, f"{work}/trips", f"{DEFAULT_YEAR}-04", cap=LATER_CAP)
     return appended
 
 
-def _load_sql(months: list[str], caps: list[int]) -> str:
+def _load_sql(months: list[str], caps: list[int | None]) -> str:
     selects = []
     for i, (month, cap) in enumerate(zip(months, caps)):
         selects.append(f"""
@@ -356,7 +336,7 @@ def _load_sql(months: list[str], caps: list[int]) -> str:
     WHERE regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 0) = '{month}'
       AND fare_amount > 0 AND fare_amount < 500 AND trip_distance > 0 AND trip_distance < 100
       AND passenger_count >= 1 AND passenger_count <= 6
-    ORDER BY source_file, source_row LIMIT {cap})""")
+    ORDER BY source_file, source_row{f" LIMIT {cap}" if cap else ""})""")
     return "WITH k AS (" + "\n  UNION ALL".join(selects) + """
 )
 SELECT ROW_NUMBER() OVER (ORDER BY m, source_file, source_row) AS trip_id,
@@ -377,6 +357,9 @@ BUILD_TRIP_TABLES_SQL = _load_sql(months_of(DEFAULT_YEAR, DEFAULT_MONTHS),
                                   _caps(DEFAULT_MONTHS, FIRST_CAP, LATER_CAP))
 
 
+LOAD_EVERY_TRIP_SQL = _load_sql(months_of(DEFAULT_YEAR, DEFAULT_MONTHS), [None] * DEFAULT_MONTHS)
+
+
 def _append_sql() -> str:
     loaded = _load_sql(months_of(DEFAULT_YEAR, DEFAULT_MONTHS),
                        _caps(DEFAULT_MONTHS, FIRST_CAP, LATER_CAP))
@@ -390,7 +373,7 @@ APPEND_TRIP_MONTH_SQL = _append_sql()
 
 
 def run_load_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load months 2024-01..2024-03 with the default caps; return the per-month status."""
+    """Load months 2024-01..2024-03 in full; return the per-month status."""
     work = new_work_dir(spark, "load_status")
     source = records_by_file_month(read_trip_records(spark, data_dir))
     return build_trip_tables(spark, source, f"{work}/trips").status
@@ -398,14 +381,13 @@ def run_load_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _status_sql() -> str:
     parts = []
-    for month, cap in zip(months_of(DEFAULT_YEAR, DEFAULT_MONTHS),
-                          _caps(DEFAULT_MONTHS, FIRST_CAP, LATER_CAP)):
+    for month in months_of(DEFAULT_YEAR, DEFAULT_MONTHS):
         parts.append(f"""
 SELECT '{month}' AS month,
        CASE WHEN COUNT(*) > 0 THEN 'loaded' ELSE 'skipped' END AS status,
-       CAST(LEAST({cap}, COUNT(CASE WHEN fare_amount > 0 AND fare_amount < 500
+       CAST(COUNT(CASE WHEN fare_amount > 0 AND fare_amount < 500
             AND trip_distance > 0 AND trip_distance < 100 AND passenger_count >= 1
-            AND passenger_count <= 6 THEN 1 END)) AS BIGINT) AS rows_kept
+            AND passenger_count <= 6 THEN 1 END) AS BIGINT) AS rows_kept
 FROM trip_records
 WHERE regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 0) = '{month}'""")
     return "\nUNION ALL".join(parts)

@@ -219,23 +219,48 @@ def test_cap_spanning_two_files_takes_the_first_files_in_name_order(spark, scrat
     assert [r.trip_id for r in got] == list(range(1, 8))
     assert [r.pickup_datetime.minute for r in got] == [0, 2, 3, 3, 3, 6, 1]
     assert out.months == [("2024-01", "loaded", 7)]
-    clean = _records(spark, rows).filter("fare_amount > 0 and trip_distance > 0 and "
-                                         "passenger_count between 1 and 6")
-    reached, kept = ingest.records_reached_by_cap(clean, 7)
-    assert kept == 7
-    assert sorted({r.source_file for r in reached.collect()}) == \
-        ["trips_2024-01_000.parquet", "trips_2024-01_001.parquet"]
 
 
-def test_cap_cuts_the_last_file_at_a_row_block(spark):
-    # One made-up file of 40 clean rows; with blocks of 8 rows a cap of 11 needs two blocks.
-    rows = []
-    for i in range(40):
-        rows += _rec("2024-01", i)
-    clean = _records(spark, rows)
-    reached, kept = ingest.records_reached_by_cap(clean, 11, block_rows=8)
-    assert kept == 11
-    assert sorted(r.source_row for r in reached.collect()) == list(range(16))
+def test_loads_keep_every_clean_record_by_default(spark, scratch_dir):
+    source = ingest.records_by_file_month(_records(spark, _three_months()))
+    kept = ingest.build_trip_tables(spark, source, f"{scratch_dir}/t", months=3).months
+    clean = _records(spark, _three_months()).filter(
+        (F.col("fare_amount") > 0) & (F.col("fare_amount") < 500) & (F.col("trip_distance") > 0)
+        & (F.col("trip_distance") < 100) & F.col("passenger_count").between(1, 6)).count()
+    assert sum(m[2] for m in kept) == clean
+
+
+def test_a_passing_fault_stops_the_load_and_resuming_leaves_no_hole(spark, scratch_dir):
+    good = ingest.records_by_file_month(_records(spark, _three_months()))
+
+    def faulty(month):
+        if month == "2024-02":
+            raise OSError("disk full")  # made up for the test
+        return good(month)
+
+    with pytest.raises(OSError):
+        ingest.build_trip_tables(spark, faulty, f"{scratch_dir}/t", months=3)
+    resumed = ingest.resume_trip_load(spark, good, f"{scratch_dir}/t", months=3)
+    whole = ingest.build_trip_tables(spark, good, f"{scratch_dir}/w", months=3)
+    assert sorted(resumed.trips.collect()) == sorted(whole.trips.collect())
+
+
+def test_a_failed_load_does_not_touch_the_zones(spark, scratch_dir):
+    rows = [r for r in _three_months() if "2024-01" not in r[0]]
+    called = []
+    with pytest.raises(ingest.LoadFailed):
+        ingest.build_trip_tables(spark, ingest.records_by_file_month(_records(spark, rows)),
+                                 f"{scratch_dir}/t", zones=lambda: called.append(1))
+    assert not called
+
+
+def test_monthly_files_without_record_identity(spark, scratch_dir):
+    january = _records(spark, _three_months()).filter(F.col("source_file").contains("2024-01"))
+    path = f"{scratch_dir}/files/2024-01"
+    january.drop("source_file", "source_row").coalesce(1).write.parquet(path)
+    out = ingest.build_trip_tables(spark, ingest.records_from_paths(spark, {"2024-01": [path]}),
+                                   f"{scratch_dir}/t", months=1)
+    assert out.months[0][1] == "loaded" and out.months[0][2] == out.trips.count() > 0
 
 
 def test_monthly_files_with_type_drift_and_a_missing_month(spark, scratch_dir):
