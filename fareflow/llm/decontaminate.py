@@ -106,7 +106,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, length: int = PASSAGE_W
         h["starts"], lambda s: F.sequence(s, s + h["span"] - 1)))))
     return checked.select(
         "row", F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
+        F.when(F.col("hits").isNull(), 0).otherwise(F.size(F.array_distinct(covered))).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["id"]))),
                    F.array().cast("array<string>")).alias("items"))
 
