@@ -71,14 +71,20 @@ def sample_mix(items: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
 
     A source of any size is summed in parallel: its key range is cut into slices of
     about slice_rows items, and each slice starts from the sum of those before it.
+    Where to cut follows from the source's own weights, so a source of mostly low
+    weights is cut as evenly as any other.
     """
     targets = source_targets(items, weights, share, max_epochs)
+    spread = (items.groupBy("source", F.round(4 * F.log2("weight")).alias("band")).agg(F.count("*").alias("n"))
+              .groupBy(F.col("source").alias("spread_source"))
+              .agg(F.array_sort(F.collect_list(F.struct(F.pow(F.lit(2.0), F.col("band") / 4).alias("weight"), "n"))).alias("spread")))
+    targets = targets.join(spread, F.col("source").eqNullSafe(F.col("spread_source"))).drop("spread_source")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    slices = F.ceil(F.col("source_rows") / slice_rows)
+    expected_before = F.aggregate("spread", F.lit(0.0), lambda s, w: s + w["n"] * (1 - F.exp(-w["weight"] * F.col("key"))))
     keyed = (items.withColumnRenamed("source", "item_source")
              .join(targets, F.col("item_source").eqNullSafe(F.col("source"))).drop("item_source")
              .withColumn("key", -F.log(uniform) / F.col("weight"))
-             .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices))
+             .withColumn("slice", F.floor(expected_before / slice_rows)).drop("spread")
              .withColumn("group", F.xxhash64(F.col("source").isNull(), "source")))
     starts = (keyed.groupBy("group", "slice").agg(F.sum("size").alias("slice_size"))
               .withColumn("start", F.sum("slice_size").over(

@@ -22,6 +22,8 @@ from fareflow.llm.staging import read_table, stage
 
 #: References of all hosts up to this size are sent to every executor.
 BROADCAST_BYTES = 32 << 20
+#: Elements nested deeper than this are read but not aligned.
+ALIGNED_LEVELS = 200
 #: An element is template if its text is the same on this share of at least LEAST_PAGES pages.
 CONSTANT_SHARE, LEAST_PAGES = 0.5, 2
 
@@ -109,7 +111,7 @@ def whole_text(element: Element) -> str:
     return " ".join("".join(out).split())
 
 
-def matching(one: list[Element], other: list[Element]) -> tuple[int, list[tuple[Element, Element]]]:
+def matching(one: list[Element], other: list[Element], levels: int = ALIGNED_LEVELS) -> tuple[int, list[tuple[Element, Element]]]:
     """Simple tree matching of two child lists: the size of the largest order-preserving matching, and its pairs.
 
     Elements match if their tags do. Leaves that match at the start need no search.
@@ -129,7 +131,7 @@ def matching(one: list[Element], other: list[Element]) -> tuple[int, list[tuple[
         for j, b in enumerate(other):
             row[j + 1] = max(row[j], above[j + 1])
             if a.tag == b.tag:
-                below = found[i, j] = matching(a.children, b.children) if a.children and b.children else (0, [])
+                below = found[i, j] = matching(a.children, b.children, levels - 1) if levels and a.children and b.children else (0, [])
                 row[j + 1] = max(row[j + 1], above[j] + 1 + below[0])
     i, j = len(one), len(other)
     while i and j:
@@ -161,30 +163,29 @@ def main_text(page: Element, template: set[int]) -> str:
 
     If the page marks an article, only that is read.
     """
-    def articles(element: Element) -> list[Element]:
-        if element.aside:
-            return []
-        if element.tag in ARTICLE:
-            return [element]
-        return [a for child in element.children for a in articles(child)]
-
-    blocks: list[str] = []
-
-    def read(element: Element) -> None:
-        run: list[str] = []
-        for part in element.parts:
+    regions: list[Element] = []
+    waiting: list[Element | str | None] = [page]
+    while waiting:
+        element = waiting.pop()
+        if element.tag in ARTICLE and not element.aside:
+            regions.append(element)
+        elif not element.aside:
+            waiting.extend(reversed(element.children))
+
+    blocks: list[list[str]] = []
+    for region in regions or [page]:
+        blocks.append([])
+        waiting = region.parts[::-1]
+        while waiting:
+            part = waiting.pop()
             if isinstance(part, str):
-                run.append(part)
-            else:
-                blocks.append("".join(run))
-                run = []
-                if not part.aside and id(part) not in template:
-                    read(part)
-        blocks.append("".join(run))
-
-    for region in articles(page) or [page]:
-        read(region)
-    return "\n".join(x for x in (" ".join(b.split()) for b in blocks) if x)
+                blocks[-1].append(part)
+                continue
+            blocks.append([])
+            if part and not part.aside and id(part) not in template:
+                waiting.append(None)
+                waiting.extend(reversed(part.parts))
+    return "\n".join(x for x in (" ".join("".join(b).split()) for b in blocks) if x)
 
 
 class _References:

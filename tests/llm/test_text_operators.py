@@ -128,6 +128,13 @@ def test_mix_meets_targets_and_caps(spark):
     assert round(sum({r.source: r.target for r in mixed}.values())) == 6200
 
 
+def test_mix_is_the_same_however_sources_are_sliced(spark):
+    rows = [(i, "a" if i % 3 else "b", 1 + i % 7, 0.05 if i % 4 else 1.0) for i in range(600)]
+    items = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
+    whole, sliced = (sorted(mixing.sample_mix(items, share=0.5, slice_rows=n).collect()) for n in (10_000, 20))
+    assert whole == sliced
+
+
 def test_quality_trees_learn_and_score_odd_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices(WORDS, k=40)) if i % 2 else "$$$ ".join(rng.choices(WORDS, k=40))) for i in range(300)] + [(300, None), (301, "")]
@@ -167,9 +174,10 @@ def test_pages_lose_their_template(spark):
     def page(body, n):
         return f"<html><body><div>Site name</div><nav>menu</nav><div>{body}</div><div class='comment'>reader {n}</div><div>All rights</div></body></html>"
     rows = [(n, f"http://a.test/{n}", page(f"<p>Text&nbsp;{n} &lt;b&gt;<p>more\n {n}", n)) for n in range(6)]
+    rows += [(13, "http://c.test", "<div>" * 3000 + "deep"), (14, "http://c.test", "<div>" * 3000 + "low")]
     rows += [(10, "http://b.test", "<nav>x</nav><article><h1>T</h1><p>a<br>b<script>1<2</script><div id='comments'>c</div></article><p>out"), (11, None, None), (12, "x", "")]
     out = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert out == {n: f"Text {n} <b>\nmore {n}" for n in range(6)} | {10: "T\na b", 11: "", 12: ""}
+    assert out == {n: f"Text {n} <b>\nmore {n}" for n in range(6)} | {10: "T\na b", 11: "", 12: "", 13: "deep", 14: "low"}
 
 
 def test_quotations_rebuild_conversations(spark):
