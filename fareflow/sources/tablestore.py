@@ -110,6 +110,13 @@ def committed_parts(spark: SparkSession, parent: str) -> dict[str, str]:
     return dict(sorted(parts.items()))
 
 
+def is_part_committed(spark: SparkSession, parent: str, part: str) -> bool:
+    """Whether an attempt of ``part`` was committed; looks at that part's folders only."""
+    fs, marker = _fs(spark, f"{parent.rstrip('/')}/{part}.*/{SUCCESS}")
+    found = fs.globStatus(marker)
+    return found is not None and len(found) > 0
+
+
 def committed_months(spark: SparkSession, version_dir: str) -> dict[str, str]:
     """Committed month folders of a trips table version, month -> folder path."""
     return committed_parts(spark, version_dir)

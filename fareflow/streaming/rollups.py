@@ -6,24 +6,31 @@
   row per date); each micro-batch's complete result is written as a committed
   snapshot named by its batch id, so a replayed batch after a restart
   rewrites the same snapshot and nothing is counted twice.
-* Hourly pickups per zone with a watermark: an hour is final, and written once,
-  when the stream's event time has passed its end by the lateness allowance;
-  records arriving later than that are dropped by design.
+* Hourly pickups per zone: records arrive month by month. When a month begins to
+  arrive, hours that ended a lateness allowance before it are final, and records
+  later than that are dropped by design. Files set the time, pickups do not, so a
+  stray pickup in the future makes no other record late. Each micro-batch adds its own
+  counts under its batch id, so nothing is held in memory between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.functions import timeparts
-from fareflow.plans.trips import clean_trips
+from fareflow.plans.trips import CLEAN_TRIPS_SQL, clean_trips
 from fareflow.session import new_work_dir
 from fareflow.sources import tablestore
+from fareflow.sources.quality import file_month
 from fareflow.streaming.ingest import TRIP_FILES, trip_record_stream
 
 DAILY_SCHEMA = "trip_date date, num_trips bigint, revenue double"
+HOURLY_SCHEMA = "file_month string, pickup_hour timestamp_ntz, pickup_location_id int, num_trips bigint"
+ALLOWANCE_HOURS = 24
 
 
 def daily_revenue_totals(trips: DataFrame) -> DataFrame:
@@ -34,13 +41,14 @@ def daily_revenue_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_writer(results_dir: str):
+def _batch_writer(results_dir: str, result: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Write a micro-batch's result once, under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"b{batch_id:012d}"
         spark = batch.sparkSession
-        if name in tablestore.committed_parts(spark, results_dir):
+        if tablestore.is_part_committed(spark, results_dir, name):
             return
-        batch.write.mode("errorifexists").parquet(
+        result(batch).write.mode("errorifexists").parquet(
             f"{results_dir}/{tablestore.attempt_folder_name(name)}")
     return write
 
@@ -57,7 +65,7 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, results_dir: str,
                         pattern: str = TRIP_FILES, once: bool = True) -> StreamingQuery:
     """Start keeping the daily revenue table in ``results_dir`` up to date."""
     totals = daily_revenue_totals(clean_trips(trip_record_stream(spark, source_dir, pattern)))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(results_dir)) \
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_batch_writer(results_dir)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
@@ -81,38 +89,60 @@ GROUP BY 1
 """
 
 
-def hourly_pickups(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Pickups per (wall-clock hour, pickup location), final once the watermark passes.
+def _month_opens(file_month: Column, allowance_hours: int) -> Column:
+    """The instant up to which hours are closed once a month begins to arrive; NULL without a month."""
+    first = F.concat(file_month, F.lit("-01")).try_cast("date")
+    return timeparts.shift_hours(timeparts.as_timestamp_ntz(first), -allowance_hours)
+
+
+def on_time(trips: DataFrame, allowance_hours: int = ALLOWANCE_HOURS) -> DataFrame:
+    """Trips whose hour was still open when their file's month began to arrive."""
+    return trips.filter(F.coalesce(F.col("pickup_datetime") >= _month_opens(file_month(), allowance_hours), F.lit(True)))
 
-    Event time is the wall-clock pickup read as UTC (``as_utc_instant``), so hour
-    windows are wall-clock hours in any session zone.
-    """
-    events = trips.select("pickup_location_id",
-                          timeparts.as_utc_instant("pickup_datetime").alias("event_time"))
-    counted = events.withWatermark("event_time", lateness).groupBy(
-        F.window("event_time", "1 hour"), "pickup_location_id").agg(
-        F.count(F.lit(1)).alias("num_pickups"))
-    return counted.select(
-        timeparts.from_utc_instant(F.col("window.start")).alias("hour_start"),
-        "pickup_location_id", "num_pickups")
 
+def hourly_pickups(trips: DataFrame) -> DataFrame:
+    """Pickups per file month, wall-clock hour and pickup location."""
+    return trips.groupBy(file_month().alias("file_month"), timeparts.trunc_hour("pickup_datetime").alias("pickup_hour"),
+                         "pickup_location_id").agg(F.count(F.lit(1)).alias("num_trips"))
 
-def start_hourly_pickups(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                         lateness: str = "2 hours", pattern: str = TRIP_FILES,
+
+def start_hourly_pickups(spark: SparkSession, source_dir: str, results_dir: str, checkpoint: str,
+                         allowance_hours: int = ALLOWANCE_HOURS, pattern: str = TRIP_FILES,
                          once: bool = True) -> StreamingQuery:
-    """Append each closed hour's pickup counts to ``out_path``."""
-    counts = hourly_pickups(clean_trips(trip_record_stream(spark, source_dir, pattern)), lateness)
-    writer = counts.writeStream.outputMode("append").format("parquet") \
-        .option("path", out_path).option("checkpointLocation", checkpoint)
+    """Start adding each batch's hourly pickup counts to ``results_dir``."""
+    trips = on_time(clean_trips(trip_record_stream(spark, source_dir, pattern)), allowance_hours)
+    writer = trips.writeStream.foreachBatch(_batch_writer(results_dir, hourly_pickups)) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
+def counted_hours(spark: SparkSession, results_dir: str, closed_only: bool = False,
+                  allowance_hours: int = ALLOWANCE_HOURS) -> DataFrame:
+    """Pickups per hour and location so far; with ``closed_only`` the final counts alone."""
+    batches = tablestore.committed_parts(spark, results_dir)
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(*batches.values()) if batches \
+        else spark.createDataFrame([], HOURLY_SCHEMA)
+    hours = counts.groupBy("pickup_hour", "pickup_location_id").agg(F.sum("num_trips").alias("num_trips"))
+    if not closed_only:
+        return hours
+    newest = counts.agg(F.max("file_month")).first()[0]
+    closed = _month_opens(F.lit(newest).cast("string"), allowance_hours)
+    return hours.filter(timeparts.shift_hours("pickup_hour", 1) <= closed)
+
+
 def run_stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pickups per zone from a stream of the data folder's trip record files, each hour
-    written once the watermark (2 hours of lateness) has passed it."""
+    """Hourly pickups per zone from a stream of the data folder's trip record files, without
+    trips that came more than 24 hours after their hour could still be counted."""
     work = new_work_dir(spark, "stream_hourly")
     query = start_hourly_pickups(spark, data_dir, f"{work}/hourly", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema("hour_start timestamp_ntz, pickup_location_id int, num_pickups bigint") \
-        .parquet(f"{work}/hourly")
+    return counted_hours(spark, f"{work}/hourly")
+
+
+STREAM_HOURLY_PICKUPS_SQL = CLEAN_TRIPS_SQL + """
+SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, pickup_location_id, COUNT(*) AS num_trips
+FROM trips
+WHERE pickup_datetime >= CAST(regexp_extract(source_file, '(\\d{4})-(\\d{2})', 0) || '-01' AS TIMESTAMP) - INTERVAL 24 HOUR
+GROUP BY 1, 2
+"""

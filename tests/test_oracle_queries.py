@@ -11,6 +11,7 @@ import pytest
 from oracle import assert_matches_sql
 
 from fareflow.plans import analyses as an
+from fareflow.plans import demand as dm
 from fareflow.plans import expressions as ex
 from fareflow.plans import ordered as od
 from fareflow.plans import profiles as pf
@@ -266,6 +267,10 @@ CASES.update({
 })
 
 CASES.update({
+    "taxis_in_use": (dm.run_taxis_in_use, dm.TAXIS_IN_USE_SQL, False,
+                     "trip_date date, peak_trips bigint, peak_from timestamp_ntz, taxi_hours double"),
+    "stream_hourly_pickups": (ru.run_stream_hourly_pickups_watermarked, ru.STREAM_HOURLY_PICKUPS_SQL, False,
+                              "pickup_hour timestamp_ntz, pickup_location_id int, num_trips bigint"),
     "airport_trip_share": (pf.run_airport_trip_share, pf.AIRPORT_TRIP_SHARE_SQL, False,
                            "pickup_month date, airport_trips bigint, airport_revenue double, "
                            "airport_share_pct double"),

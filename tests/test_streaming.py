@@ -1,7 +1,6 @@
 """Streaming jobs: restarts neither lose nor repeat a file, late records still count
-in the daily totals, and the watermarked hourly counts follow event-time
-semantics exactly: an hour closed by the watermark holds the records that
-arrived before it closed, and records older than the watermark are dropped."""
+in the daily totals, and hourly counts drop what comes too late for its month and
+nothing else."""
 
 from __future__ import annotations
 
@@ -11,9 +10,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from fareflow.functions.cleaning import is_clean
 from fareflow.plans.trips import clean_trips
 from fareflow.streaming.ingest import start_trip_ingest
 from fareflow.streaming.rollups import (
+    counted_hours,
     daily_revenue_totals,
     latest_daily_revenue,
     start_daily_revenue,
@@ -76,40 +77,24 @@ def test_daily_revenue_counts_late_files_and_survives_restarts(spark, sf0001, sc
         assert abs(g.revenue - w.revenue) < 1e-6
 
 
-def test_hourly_pickups_follow_watermark_semantics(spark, sf0001, scratch_dir):
-    records = spark.read.parquet(f"{sf0001}/trip_records.parquet")
-    files = sorted(r.source_file for r in records.select("source_file").distinct().collect())
-    first, second = files[: len(files) // 2], files[len(files) // 2:]
-    for i, group in enumerate((first, second)):
-        records.filter(F.col("source_file").isin(group)).coalesce(1) \
-            .write.parquet(f"{scratch_dir}/staging-{i}")
+def test_a_stray_pickup_makes_no_other_record_late(spark, sf0001, scratch_dir):
+    # Made-up pickups: the January file holds one of 2026, the February file one that comes too late.
+    landed = [[("trips_2024-01_001.parquet", "2024-01-05 10:20:00"), ("trips_2024-01_001.parquet", "2026-07-01 00:00:00")],
+              [("trips_2024-02_001.parquet", "2024-01-30 23:59:59"), ("trips_2024-02_001.parquet", "2024-01-31 00:00:00"),
+               ("trips_2024-02_001.parquet", "2024-02-03 04:05:06"), ("trips_2024-02_001.parquet", "2024-02-03 04:59:59")]]
+    record = spark.read.parquet(f"{sf0001}/trip_records.parquet").filter(is_clean()).limit(1) \
+        .withColumn("PULocationID", F.lit(7).cast("long"))
     os.makedirs(f"{scratch_dir}/landing")
-    out, cp = f"{scratch_dir}/hourly", f"{scratch_dir}/cp"
-    for i in (0, 1):
+    results, cp = f"{scratch_dir}/hourly", f"{scratch_dir}/cp"
+    for i, rows in enumerate(landed):
+        values = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(at).cast("timestamp_ntz").alias("at")) for name, at in rows])
+        record.withColumn("v", F.explode(values)).withColumn("source_file", F.col("v.name")) \
+            .withColumn("tpep_pickup_datetime", F.col("v.at")).drop("v").coalesce(1).write.parquet(f"{scratch_dir}/staging-{i}")
         _land(scratch_dir, i)
-        start_hourly_pickups(spark, f"{scratch_dir}/landing", out, cp).awaitTermination()
-    emitted = {(r.hour_start, r.pickup_location_id): r.num_pickups
-               for r in spark.read.parquet(out).collect()}
-
-    def events(group):
-        return [(r.pickup_datetime, r.pickup_location_id) for r in
-                clean_trips(records.filter(F.col("source_file").isin(group)))
-                .select("pickup_datetime", "pickup_location_id").collect()]
-
-    lateness = dt.timedelta(hours=2)
-    a, b = events(first), events(second)
-    watermark = max(t for t, _ in a) - lateness
-    kept = a + [(t, z) for t, z in b if t >= watermark]
-
-    def hour(t):
-        return t.replace(minute=0, second=0, microsecond=0)
-
-    want: dict = {}
-    for t, z in kept:
-        want[(hour(t), z)] = want.get((hour(t), z), 0) + 1
-    assert emitted
-    for key, n in emitted.items():
-        assert want[key] == n, key
-    # Every hour that ended well before the first watermark was closed and written.
-    closed = {k for k in want if k[0] + dt.timedelta(hours=2) <= watermark}
-    assert closed <= set(emitted)
+        for _ in range(2):  # The second run finds nothing new.
+            start_hourly_pickups(spark, f"{scratch_dir}/landing", results, cp).awaitTermination()
+        if i == 0:
+            assert counted_hours(spark, results, closed_only=True).count() == 0
+    want = {dt.datetime(2024, 1, 5, 10): 1, dt.datetime(2026, 7, 1): 1, dt.datetime(2024, 1, 31): 1, dt.datetime(2024, 2, 3, 4): 2}
+    assert {r.pickup_hour: r.num_trips for r in counted_hours(spark, results).collect()} == want
+    assert [r.pickup_hour for r in counted_hours(spark, results, closed_only=True).collect()] == [dt.datetime(2024, 1, 5, 10)]
