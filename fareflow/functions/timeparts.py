@@ -121,33 +121,3 @@ def month_index(ts: str | Column) -> Column:
     """year * 12 + month, for month arithmetic."""
     t = _col(ts)
     return F.year(t) * 12 + F.month(t)
-
-
-MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_MINUTE = 60_000_000
-
-
-def as_utc_instant(ts: str | Column) -> Column:
-    """The wall-clock time read as a UTC instant (a zoned ``timestamp``).
-
-    Event-time features of Structured Streaming (watermarks) need zoned
-    timestamps; reading the wall clock as UTC keeps hour boundaries and
-    durations exactly those of the wall clock, whatever the session zone.
-    """
-    t = _col(ts)
-    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-                            F.extract(F.lit("SECOND"), t), F.lit("UTC"))
-
-
-def from_utc_instant(ts: str | Column) -> Column:
-    """Inverse of ``as_utc_instant``: the wall-clock ``timestamp_ntz`` of a UTC instant."""
-    micros = F.unix_micros(_col(ts))
-    days = F.floor(micros / MICROS_PER_DAY)
-    rest = micros - days * MICROS_PER_DAY
-    date = F.date_from_unix_date(days.cast("int"))
-    seconds = ((rest % MICROS_PER_MINUTE) / 1_000_000).cast("decimal(8,6)")
-    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
-                                F.floor(rest / MICROS_PER_HOUR).cast("int"),
-                                F.floor((rest % MICROS_PER_HOUR) / MICROS_PER_MINUTE).cast("int"),
-                                seconds)
