@@ -8,6 +8,7 @@ neighbours are gathered into one row, so a vertex with very many edges is safe.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         mark = seen
     return current.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
         current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
+
+
+def connecting_pairs(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(root, member) positions that connect the vertices of a symmetric boolean matrix as its links do."""
+    waiting, found = np.ones(len(links), dtype=bool), [(np.zeros(0, dtype=np.int64),) * 2]
+    for start in range(len(links)):
+        if waiting[start]:
+            reached, front = np.zeros(len(links), dtype=bool), np.array([start])
+            while len(front):
+                reached[front] = True
+                front = np.flatnonzero(links[front].any(axis=0) & ~reached)
+            waiting &= ~reached
+            reached[start] = False
+            found.append((np.full(reached.sum(), start), np.flatnonzero(reached)))
+    return np.concatenate([root for root, _ in found]), np.concatenate([member for _, member in found])

@@ -1,16 +1,17 @@
 """Near-duplicate embeddings by E8 lattice hashing.
 
-Each table projects the unit vectors to eight random directions and rounds the
-result to the nearest point of the E8 lattice, the densest packing in eight
-dimensions. Vectors that share a cell, or of which one lies in the cell next to the
-other's (the nearest point of the other half of the lattice), are candidates.
-Random sign bits sort out most false candidates inside the join; the rest are
-decided by their cosine in double precision.
+Each table projects the unit vectors to twice eight random directions and rounds each
+eight to the nearest point of the E8 lattice, the densest packing in eight
+dimensions; the two points name a cell. A vector also probes the two cells next to
+its own, in which one of the points is the nearest of the lattice's other half.
+Vectors that meet in a cell are compared in double precision, in blocks of bounded
+size by matrix products. A link counts in the first table where its vectors meet, and
+a block returns link counts and what connects its vectors, so rows grow with the
+vectors and not with the square of a group's size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.components import connected_components
+from fareflow.llm.components import connected_components, connecting_pairs
 from fareflow.llm.staging import read_table, stage
 from fareflow.llm.textscan import mix
 
 MIN_COSINE = 0.9
-#: With these, a pair of cosine 0.9 misses every table with a chance below 1 in 10,000.
-TABLES = 22
+#: With these, a pair of cosine 0.9 misses every table with a chance of about 1 in 200, and closer pairs less often.
+TABLES = 28
 #: Lattice cells for each unit of length; larger: smaller cells, fewer candidates, more tables needed.
-SCALE = 0.55
-SIGN_BITS = 128
+SCALE = 0.5
+#: Vectors of a cell that one task compares with as many others; smaller cells share a task.
+BLOCK_VECTORS = 1000
 SEED = 7
+#: Projections are sums of whole numbers, exact in any order, so that a vector's cells are the same wherever they are computed.
+_UNIT_STEPS, _DIRECTION_STEPS = 2.0 ** 22, 2.0 ** 16
 
 
 def _even_points(x: np.ndarray) -> np.ndarray:
@@ -49,64 +53,98 @@ def lattice_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (2 * np.where(closer, whole, half)).astype(np.int64), (2 * np.where(closer, half, whole)).astype(np.int64)
 
 
-def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row offsets and values in double precision of a list column without nulls."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    lengths = np.asarray(column.value_lengths())
-    return np.concatenate([[0], np.cumsum(lengths)]), np.asarray(column.flatten()).astype(np.float64)
+def _units(column: pa.Array, rows: np.ndarray, size: int) -> np.ndarray:
+    """Unit vectors in double precision of some rows, all of one size, of a list column without nulls."""
+    values = np.asarray(column.take(pa.array(rows)).flatten()).astype(np.float64).reshape(-1, size)
+    values /= np.abs(values).max(axis=1)[:, None]
+    return values / np.sqrt((values ** 2).sum(axis=1))[:, None]
 
 
-def _cells(tables: int, scale: float, seed: int):
-    """Arrow function: cells, neighbour cells and sign bits of each vector."""
-    schema = pa.schema([("vec_id", pa.int64()), ("cells", pa.list_(pa.int64())), ("beside", pa.list_(pa.int64())),
-                        ("signs", pa.list_(pa.int64()))])
-    factors = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
+class _Cells:
+    """The cells of unit vectors: (vectors, tables, 3), the vector's own cell first, then the two it probes."""
 
-    def keys(points: np.ndarray, size: int) -> np.ndarray:
-        numbers = np.arange(tables, dtype=np.uint64) + np.uint64(size * 1000)
-        return mix((points.astype(np.uint64) * factors).sum(axis=-1) + mix(numbers + np.uint64(1))).astype(np.int64)
+    def __init__(self, tables: int, scale: float, seed: int):
+        self.tables, self.scale, self.seed = tables, scale, seed
+        self.directions: dict[int, np.ndarray] = {}
 
+    def __call__(self, units: np.ndarray) -> np.ndarray:
+        size = units.shape[1]
+        if size not in self.directions:
+            drawn = np.random.default_rng([self.seed, size]).normal(size=(size, self.tables * 16))
+            self.directions[size] = np.rint(drawn * self.scale * _DIRECTION_STEPS)
+        places = np.rint(units * _UNIT_STEPS) @ self.directions[size] / (_UNIT_STEPS * _DIRECTION_STEPS)
+        factors = (mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)).reshape(2, 8)
+        near, beside = ((points.astype(np.uint64) * factors).sum(axis=-1) for points in lattice_points(places.reshape(-1, self.tables, 2, 8)))
+        table = mix(np.arange(1, self.tables + 1, dtype=np.uint64) + np.uint64(size * 1000))
+        cells = [near[..., 0] + near[..., 1], beside[..., 0] + near[..., 1], near[..., 0] + beside[..., 1]]
+        return np.stack([mix(x + table) for x in cells], axis=-1).view(np.int64)
+
+
+def _hashed(cells_of: _Cells):
+    """Arrow function: size and cells of each vector."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for whole in batches:
             for at in range(0, len(whole), 2000):
                 batch = whole.slice(at, 2000)
-                bounds, values = _matrix(batch.column("embedding"))
-                sizes = np.diff(bounds)
+                sizes = np.asarray(batch.column("embedding").value_lengths())
                 for size in np.unique(sizes):
                     rows = np.flatnonzero(sizes == size)
-                    if size not in drawn:
-                        rng = np.random.default_rng([seed, int(size)])
-                        drawn[size] = rng.normal(size=(size, tables * 8)) * scale, rng.normal(size=(size, SIGN_BITS))
-                    unit = values[bounds[rows][:, None] + np.arange(size)]
-                    unit /= np.abs(unit).max(axis=1)[:, None]
-                    unit /= np.sqrt((unit ** 2).sum(axis=1))[:, None]
-                    near, beside = lattice_points((unit @ drawn[size][0]).reshape(-1, tables, 8))
-                    signs = np.packbits(unit @ drawn[size][1] > 0, axis=1).view(np.int64)
+                    cells = cells_of(_units(batch.column("embedding"), rows, int(size))).reshape(len(rows), -1)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("vec_id").take(pa.array(rows)), *(pa.array(list(x), pa.list_(pa.int64())) for x in (
-                            keys(near, int(size)), keys(beside, int(size)), signs))], schema=schema)
+                        [batch.column("id").take(pa.array(rows)), pa.array(np.full(len(rows), size, dtype=np.int32)), pa.array(list(cells), pa.list_(pa.int64()))],
+                        names=["id", "dims", "cells"])
     return scan
 
 
-def _close(min_cosine: float):
-    """Arrow function: keep the pairs whose vectors have at least this cosine."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds, left = _matrix(batch.column("left"))
-            _, right = _matrix(batch.column("right"))
-            if not len(batch):
-                continue
-            largest = [np.repeat(np.maximum.reduceat(np.abs(x), bounds[:-1]), np.diff(bounds)) for x in (left, right)]
-            left, right = left / largest[0], right / largest[1]
-            dot, a, b = (np.add.reduceat(x, bounds[:-1]) for x in (left * right, left * left, right * right))
-            near = pa.array(dot / np.sqrt(a * b) >= min_cosine)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])
-    return scan
+def _first_meetings(cells: np.ndarray, table: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs (a, b) of rows of cells meet in no earlier table."""
+    left = np.arange(len(a))
+    for t in range(table):
+        one, other = cells[a[left], t], cells[b[left], t]
+        left = left[~((one[:, :1] == other).any(axis=1) | (other[:, :1] == one).any(axis=1))]
+    return left
+
+
+def _compared(cells_of: _Cells, min_cosine: float):
+    """Arrow function over one block: (a, null, links) for each linked vector and (a, b, 0) for pairs that connect them."""
+    def compare(block: pa.Table) -> pa.Table:
+        ids, cell, own, copies, second = (block.column(x).to_numpy() for x in ("id", "cell", "own", "copies", "second"))
+        table, crossed = block.column("table")[0].as_py(), block.column("crossed")[0].as_py()
+        vectors = block.column("embedding").combine_chunks()
+        units = _units(vectors, np.arange(len(ids)), len(vectors[0]))
+        rows = np.flatnonzero(~second) if crossed else np.arange(len(ids))
+        others = np.flatnonzero(second) if crossed else rows
+        found = [(rows[:0], rows[:0])]
+        for start in range(0, len(rows), 500):
+            a, b = np.nonzero(units[rows[start:start + 500]] @ units[others].T >= min_cosine)
+            a, b = rows[a + start], others[b]
+            meet = (cell[a] == cell[b]) & (own[a] | own[b]) & (ids[a] != ids[b]) & (crossed | (a < b))
+            found.append((a[meet], b[meet]))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        a, b = np.where(own[a], a, b), np.where(own[a], b, a)
+        used, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+        if len(used):
+            cells = cells_of(units[used])
+            one, other = at[:len(a)], at[len(a):]
+            # Each may probe the other's own cell; then the pair counts where the smaller id is at home.
+            twice = ~own[b] & (cells[other, table, :1] == cells[one, table, 1:]).any(axis=1) & (ids[a] > ids[b])
+            one, other = one[~twice], other[~twice]
+            first = _first_meetings(cells, table, one, other)
+            a, b = used[one[first]], used[other[first]]
+        linked, at = np.unique(ids[np.concatenate([a, b])], return_inverse=True)
+        one, other = at[:len(a)], at[len(a):]
+        links = np.bincount(one, copies[b], len(linked)) + np.bincount(other, copies[a], len(linked))
+        near = np.zeros((len(linked), len(linked)), dtype=bool)
+        near[one, other] = near[other, one] = True
+        root, member = connecting_pairs(near)
+        return pa.table({"a": np.concatenate([linked, linked[root]]),
+                         "b": pa.array(np.concatenate([linked, linked[member]]), pa.int64(), mask=np.arange(len(linked) + len(root)) < len(linked)),
+                         "links": np.concatenate([links, np.zeros(len(root))]).astype(np.int64)})
+    return compare
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES,
-                 scale: float = SCALE, seed: int = SEED) -> DataFrame:
+                 scale: float = SCALE, seed: int = SEED, block: int = BLOCK_VECTORS) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of (vec_id, embedding).
 
     n_links counts the other vectors with at least min_cosine; component_id is the
@@ -117,29 +155,34 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int
     """
     value = F.col("embedding")
     usable = value.isNotNull() & (F.size(value) > 0) & F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
-    sound = vectors.select("vec_id", value.cast("array<double>").alias("embedding")).where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull())
-    groups = stage(sound.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
-    distinct = groups.select(F.col("first").cast("long").alias("vec_id"), "embedding")
-    cells = stage(distinct.mapInArrow(_cells(tables, scale, seed), "vec_id long, cells array<long>, beside array<long>, signs array<long>"), "cells")
-    own = cells.select(F.col("vec_id").alias("a"), F.col("signs").alias("s"), F.explode("cells").alias("cell"))
-    probes = cells.select(F.col("vec_id").alias("b"), F.col("signs").alias("t"), F.lit(True).alias("home"), F.explode("cells").alias("cell")).unionByName(
-        cells.select(F.col("vec_id").alias("b"), F.col("signs").alias("t"), F.lit(False).alias("home"), F.explode("beside").alias("cell")))
-    differ = math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi
-    allowed = SIGN_BITS * differ + 6 * math.sqrt(SIGN_BITS * differ * (1 - differ))
-    distance = sum((F.bit_count(F.get("s", F.lit(i)).bitwiseXOR(F.get("t", F.lit(i)))) for i in range(SIGN_BITS // 64)), F.lit(0))
-    pairs = (own.join(probes, "cell").where((F.col("a") != F.col("b")) & (~F.col("home") | (F.col("a") < F.col("b"))) & (distance <= allowed))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stage(pairs.join(distinct.select(F.col("vec_id").alias("a"), F.col("embedding").alias("left")), "a")
-                  .join(distinct.select(F.col("vec_id").alias("b"), F.col("embedding").alias("right")), "b")
-                  .where(F.size("left") == F.size("right"))
-                  .mapInArrow(_close(min_cosine), "a long, b long"), "links")
-    copies = groups.select(F.col("first").alias("b"), "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(copies, "b").groupBy(F.col("a").alias("first")).agg(F.sum("copies").alias("near"))
-    labels = connected_components(links).select(F.col("vertex").alias("first"), "component")
-    classes = (groups.join(near, "first", "left").join(labels, "first", "left")
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    sound = vectors.select("vec_id", value.cast(kind).alias("embedding")).where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull())
+    groups = stage(sound.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")), "vectors")
+
+    cells_of = _Cells(tables, scale, seed)
+    hashed = stage(groups.select("id", "embedding").mapInArrow(_hashed(cells_of), "id long, dims int, cells array<long>"), "cells")
+    visits = hashed.select("id", "dims", F.posexplode("cells").alias("at", "cell")).select(
+        "id", "dims", "cell", (F.col("at") / 3).cast("int").alias("table"), (F.col("at") % 3 == 0).alias("own"))
+    shared = visits.groupBy("cell").agg(F.count("*").alias("size"), F.max("own").alias("home")).where("size > 1 and home").drop("home")
+    visits = stage(visits.join(shared, "cell"), "visits")
+
+    # Cells of some size are cut into blocks, and each pair of blocks is a group; small cells of a table are put together.
+    small = F.col("size") <= block // 4
+    together = max(1, 2 * visits.count() // (tables * block))
+    blocks = F.when(small, 1).otherwise(F.ceil(F.col("size") / block)).cast("int")
+    part = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    paired = (visits.withColumn("blocks", blocks).withColumn("part", part)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("id", "cell", "own", "table", (F.col("part") != F.col("other")).alias("crossed"), (F.col("part") > F.col("other")).alias("second"),
+                      F.struct("dims", "table", small.alias("small"), F.when(small, F.pmod("cell", F.lit(together))).otherwise(F.col("cell")).alias("cell"),
+                               F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).alias("block")))
+    found = stage(paired.join(groups, "id").groupBy("block").applyInArrow(_compared(cells_of, min_cosine), "a long, b long, links long"), "links")
+
+    near = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("near"))
+    labels = connected_components(found.where("b is not null").select("a", "b")).select(F.col("vertex").alias("id"), "component")
+    classes = (groups.join(near, "id", "left").join(labels, "id", "left")
                .select("embedding", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "first").alias("component_id")))
+                       F.coalesce("component", "id").alias("component_id")))
     members = sound.select("vec_id", "embedding").join(classes, "embedding").select(F.col("vec_id").alias("member"), "n_links", "component_id").distinct()
     return vectors.select("vec_id").join(members, F.col("vec_id") == F.col("member"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").cast("long").alias("component_id"))

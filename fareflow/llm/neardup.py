@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.components import connected_components
+from fareflow.llm.components import connected_components, connecting_pairs
 from fareflow.llm.staging import read_table, stage
 from fareflow.llm.textscan import mix, shingle_sets, text_blocks
 
@@ -148,17 +148,8 @@ def _connections(percent: int):
     def connect(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         links = linked([x.values.to_numpy() for x in table.column("shingles")])
-        waiting, found = np.ones(len(ids), dtype=bool), []
-        for start in range(len(ids)):
-            if waiting[start]:
-                reached, front = np.zeros(len(ids), dtype=bool), np.array([start])
-                while len(front):
-                    reached[front] = True
-                    front = np.flatnonzero(links[front].any(axis=0) & ~reached)
-                waiting &= ~reached
-                reached[start] = False
-                found.append((np.full(reached.sum(), ids[start]), ids[reached]))
-        return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+        root, member = connecting_pairs(links)
+        return pa.table({"a": ids[root], "b": ids[member]})
     return connect
 
 

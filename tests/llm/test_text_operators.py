@@ -147,7 +147,8 @@ def test_quality_trees_learn_and_score_odd_texts(spark):
     assert set(unlabelled.scores(np.zeros((2, len(textquality.FEATURES))))) == {0.5}
 
 
-def test_vectors_link_as_all_cosines_say(spark):
+@pytest.mark.parametrize("block", [lattice.BLOCK_VECTORS, 3])
+def test_vectors_link_as_all_cosines_say(spark, block):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))
     vectors = np.concatenate([base, base[:20] + 0.1 * rng.normal(size=(20, 16)), base[:5], base[:5]])
@@ -155,7 +156,7 @@ def test_vectors_link_as_all_cosines_say(spark):
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     near = unit @ unit.T >= 0.9
     components = _components(range(len(unit)), zip(*np.nonzero(near)))
-    found = {r.vec_id: (r.n_links, r.component_id) for r in lattice.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id) for r in lattice.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block=block).collect()}
     assert found == {i: (int(near[i].sum()) - 1, components[i]) for i in components} | {i: (0, i) for i in range(100, 105)}
 
 
