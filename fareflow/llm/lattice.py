@@ -30,6 +30,8 @@ TABLES = 28
 SCALE = 0.5
 #: Vectors of a cell that one task compares with as many others; smaller cells share a task.
 BLOCK_VECTORS = 1000
+#: Vectors compared with a block at a time; bounds the memory that a block full of links takes.
+CHUNK_VECTORS = 200
 SEED = 7
 #: Projections are sums of whole numbers, exact in any order, so that a vector's cells are the same wherever they are computed.
 _UNIT_STEPS, _DIRECTION_STEPS = 2.0 ** 22, 2.0 ** 16
@@ -114,29 +116,31 @@ def _compared(cells_of: _Cells, min_cosine: float):
         units = _units(vectors, np.arange(len(ids)), len(vectors[0]))
         rows = np.flatnonzero(~second) if crossed else np.arange(len(ids))
         others = np.flatnonzero(second) if crossed else rows
-        found = [(rows[:0], rows[:0])]
-        for start in range(0, len(rows), 500):
-            a, b = np.nonzero(units[rows[start:start + 500]] @ units[others].T >= min_cosine)
+        names, first_row, name = np.unique(ids, return_index=True, return_inverse=True)
+        links, near = np.zeros(len(names)), np.zeros((len(names), len(names)), dtype=bool)
+        cells, known = np.empty((len(ids), cells_of.tables, 3), dtype=np.int64), np.zeros(len(ids), dtype=bool)
+        for start in range(0, len(rows), CHUNK_VECTORS):
+            a, b = np.nonzero(units[rows[start:start + CHUNK_VECTORS]] @ units[others].T >= min_cosine)
             a, b = rows[a + start], others[b]
             meet = (cell[a] == cell[b]) & (own[a] | own[b]) & (ids[a] != ids[b]) & (crossed | (a < b))
-            found.append((a[meet], b[meet]))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        a, b = np.where(own[a], a, b), np.where(own[a], b, a)
-        used, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-        if len(used):
-            cells = cells_of(units[used])
-            one, other = at[:len(a)], at[len(a):]
+            a, b = a[meet], b[meet]
+            a, b = np.where(own[a], a, b), np.where(own[a], b, a)
+            fresh = np.zeros(len(ids), dtype=bool)
+            fresh[a] = fresh[b] = True
+            fresh &= ~known
+            if fresh.any():
+                cells[fresh] = cells_of(units[fresh])
+                known |= fresh
             # Each may probe the other's own cell; then the pair counts where the smaller id is at home.
-            twice = ~own[b] & (cells[other, table, :1] == cells[one, table, 1:]).any(axis=1) & (ids[a] > ids[b])
-            one, other = one[~twice], other[~twice]
-            first = _first_meetings(cells, table, one, other)
-            a, b = used[one[first]], used[other[first]]
-        linked, at = np.unique(ids[np.concatenate([a, b])], return_inverse=True)
-        one, other = at[:len(a)], at[len(a):]
-        links = np.bincount(one, copies[b], len(linked)) + np.bincount(other, copies[a], len(linked))
-        near = np.zeros((len(linked), len(linked)), dtype=bool)
-        near[one, other] = near[other, one] = True
-        root, member = connecting_pairs(near)
+            twice = ~own[b] & (cells[b, table, :1] == cells[a, table, 1:]).any(axis=1) & (ids[a] > ids[b])
+            a, b = a[~twice], b[~twice]
+            first = _first_meetings(cells, table, a, b)
+            a, b = name[a[first]], name[b[first]]
+            links += np.bincount(a, copies[first_row[b]], len(names)) + np.bincount(b, copies[first_row[a]], len(names))
+            near[a, b] = near[b, a] = True
+        some = np.flatnonzero(links)
+        linked, links = names[some], links[some]
+        root, member = connecting_pairs(near[np.ix_(some, some)])
         return pa.table({"a": np.concatenate([linked, linked[root]]),
                          "b": pa.array(np.concatenate([linked, linked[member]]), pa.int64(), mask=np.arange(len(linked) + len(root)) < len(linked)),
                          "links": np.concatenate([links, np.zeros(len(root))]).astype(np.int64)})
