@@ -3,9 +3,11 @@
 Pages of one host share a layout. Their element trees are aligned with one
 reference page of the host by simple tree matching; elements whose text is the same
 on most pages form the host's template, and what varies is content. Elements that
-say what they are (navigation, adverts, comments and the like) are never content, so
-that a host with a single page is handled too; text inside an article is never
-template, so that a passage which several articles repeat is kept.
+say what they are (navigation, adverts, comments and the like) are not content, so
+that a host with a single page is handled too. Names can mislead, as in a page that
+lies in one form or in a "sidebar-left" container: a named element that holds the
+main article or most of the page's text is read like any other. Text inside an
+article is never template, so that a passage which several articles repeat is kept.
 """
 
 from __future__ import annotations
@@ -37,24 +39,29 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements that end an open element of the given kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "option": ("option",), "p": ("p",)} | {
     tag: ("p",) for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
-#: Elements that are never part of an article, and words in class, id or role that say so.
-ASIDE = frozenset("aside button dialog footer form head menu nav select".split()) | RAW
+#: Elements that are never part of an article, and words in class, id or role that hint at it.
+ASIDE = frozenset("aside button dialog footer head menu nav select".split()) | RAW
 ASIDE_MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
+#: Discussions may well be longer than the article they follow.
+DISCUSSION_MARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|responses)(?=$|[\s_-])", re.I)
+#: A form or marked element with this share of the page's text holds the content; a discussion needs the second share.
+CONTENT_SHARE, DISCUSSION_SHARE = 0.5, 0.9
 
 
 class Element:
     """An element that is not inline: its label, child elements and text runs in order."""
 
-    __slots__ = ("tag", "marks", "parts", "aside", "children")
+    __slots__ = ("tag", "marks", "parts", "aside", "hinted", "children")
 
     def __init__(self, tag: str, marks: str):
         self.tag, self.marks = tag, marks
         self.parts: list[str | Element] = []
         self.children: list[Element] = []
-        self.aside = tag in ASIDE or bool(marks and ASIDE_MARKS.search(marks))
+        self.aside = tag in ASIDE
+        self.hinted = tag == "form" or tag != "main" and bool(marks and ASIDE_MARKS.search(marks))
 
 
 def parse(html: str) -> Element:
@@ -158,11 +165,43 @@ def numbered(root: Element) -> dict[int, int]:
     return places
 
 
+def settle_hints(page: Element, template: set[int]) -> None:
+    """Make asides of the forms and marked elements that hold neither the main article nor most of the text.
+
+    The main article is a main element or an article with a first-level heading; teasers have lower ones.
+
+    Text in the template and in elements that are asides by their tag does not count.
+    """
+    order: list[Element] = []
+    waiting = [page]
+    while waiting:
+        element = waiting.pop()
+        if not element.aside and id(element) not in template:
+            order.append(element)
+            waiting.extend(element.children)
+    if not any(e.hinted for e in order):
+        return
+    sizes: dict[int, int] = {}
+    headed: set[int] = set()
+    main: set[int] = set()
+    for element in reversed(order):
+        sizes[id(element)] = sum(len("".join(p.split())) if isinstance(p, str) else sizes.get(id(p), 0) for p in element.parts)
+        if element.tag == "h1" or any(id(c) in headed for c in element.children):
+            headed.add(id(element))
+        if element.tag == "main" or element.tag == "article" and id(element) in headed or any(id(c) in main for c in element.children):
+            main.add(id(element))
+    for element in order:
+        if element.hinted and id(element) not in main:
+            share = DISCUSSION_SHARE if DISCUSSION_MARKS.search(element.marks) else CONTENT_SHARE
+            element.aside = sizes[id(element)] < share * sizes[id(page)]
+
+
 def main_text(page: Element, template: set[int]) -> str:
     """Text blocks outside the template (elements by identity) and asides, one to a line.
 
     If the page marks an article, only that is read.
     """
+    settle_hints(page, template)
     regions: list[Element] = []
     waiting: list[Element | str | None] = [page]
     while waiting:

@@ -181,6 +181,24 @@ def test_pages_lose_their_template(spark):
     assert out == {n: f"Text {n} <b>\nmore {n}" for n in range(6)} | {10: "T\na b", 11: "", 12: "", 13: "deep", 14: "low"}
 
 
+@pytest.mark.parametrize("around", ['<form id="aspnetForm">{}</form>', '<div class="site no-sidebar">{}</div>', '<div class="nav-left"><form>{}</form></div>'])
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_misleading_containers_keep_their_article(around, body):
+    text = "A story that is long enough to be told."
+    inner = '<nav>menu</nav><div class="sidebar">latest</div>' + body.format(f"<p>{text}</p><div class='share'>send</div>")
+    assert wrappers.main_text(wrappers.parse(around.format(inner)), set()) == text
+
+
+def test_short_articles_outweigh_long_surroundings():
+    page = "<form><article><header><h1>Title</h1></header><p>Brief.</p></article></form><nav>menu</nav><div>" + "All rights reserved. " * 20 + "</div>"
+    assert wrappers.main_text(wrappers.parse(page), set()) == "Title\nBrief."
+
+
+def test_long_discussions_and_teasers_are_no_content():
+    page = "<div>A short story.</div><div id='comments'>" + "<p>I disagree.</p>" * 4 + "</div><div class='related'><article>Next</article></div>"
+    assert wrappers.main_text(wrappers.parse(page), set()) == "A short story."
+
+
 def test_quotations_rebuild_conversations(spark):
     # Made-up messages.
     rows = [(1, "First thought.\n\nSecond thought."), (2, "On Monday A wrote:\n> Second\n> thought.\n\nI agree."),
