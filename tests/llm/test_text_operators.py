@@ -207,6 +207,35 @@ def test_quotations_rebuild_conversations(spark):
     assert out == [(1, 0, 1, None, "First thought.\n\nSecond thought."), (1, 1, 2, 1, "I agree."), (1, 2, 3, 2, "So do I."), (4, 0, 4, None, ""), (5, 0, 5, None, "Hello")]
 
 
+def test_quotations_belong_to_the_latest_author_and_to_deeper_levels(spark):
+    # Made-up messages: two conversations open alike, and message 22 answers one that is missing.
+    rows = [(10, "Good morning."), (11, "> Good morning.\nHello."), (20, "Good morning."), (21, "> Good morning.\nHi."),
+            (22, "> > Hi.\n> Lost words.\nIndeed.")]
+    out = {r.message_id: (r.conversation_id, r.parent_id) for r in quotes.link_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert out == {10: (10, None), 11: (10, 10), 20: (20, None), 21: (20, 20), 22: (20, 21)}
+
+
+def test_common_passages_find_their_author_across_ranges(spark):
+    rng = random.Random(4)
+    rows = [(i, 0 if rng.random() < 0.02 else 1, rng.choice("bbbbbbac"), 5) for i in range(3000)]
+    expected, last = {}, {}
+    for i, level, passage, _ in rows:
+        if level and passage in last:
+            expected[i] = last[passage]
+        elif not level:
+            last[passage] = i
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = quotes.quoted_authors(spark.createDataFrame(rows, "message_id long, level int, passage string, size int")).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert {r.message_id: r.author for r in found} == expected and len(found) == len(expected)
+
+
 def test_empty_tables_give_empty_results(spark, docs, scratch_dir):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
