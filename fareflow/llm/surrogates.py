@@ -33,11 +33,15 @@ NAMES = {
     ("cyrillic", "surname"): ("Белых", "Бойко", "Грек", "Долгих", "Коваль", "Кравец", "Мельник", "Седых", "Ткач", "Черных"),
 }
 _TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
+#: What secret keys start with. Parts after a separator count as one key if they hold a digit or a long run of letters.
+_KEY = "(?:sk|ghp|xoxb|AKIA)"
+_KEY_PARTS = r"[-_](?=[-_A-Za-z]*[0-9]|(?:[A-Za-z]+[-_]+)*[A-Za-z]{16})[0-9A-Za-z](?:[-_]*[0-9A-Za-z]){15,}"
 
 #: What counts as personal data, in the order in which kinds are tried.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": r"(?<![\p{L}\p{N}])(?:(?=[a-f]*[0-9])[0-9a-f]{32,}|(?=[A-F]*[0-9])[0-9A-F]{32,}|(?:sk|ghp|xoxb|AKIA)[-_]?[0-9A-Za-z]{16,})(?![\p{L}\p{N}])",
+    "secret": (r"(?<![\p{L}\p{N}])(?:(?=[a-f]*[0-9])[0-9a-f]{32,}|(?=[A-F]*[0-9])[0-9A-F]{32,}|"
+               rf"{_KEY}(?:[0-9A-Za-z]{{16,}}|{_KEY_PARTS}))(?![\p{{L}}\p{{N}}])"),
     "ip": r"(?<![\p{N}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\p{N})",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\p{N})",
@@ -47,7 +51,7 @@ PATTERNS = {
 }
 ENTITY = "|".join(PATTERNS.values()).replace(r"([ -])", r"(?<gap>[ -])").replace(r"\1", r"\k<gap>")
 #: Texts without a match of this hold no entity; it is much cheaper to try.
-MAY_HOLD = rf"[0-9@]|{_TITLE}\.? "
+MAY_HOLD = rf"[0-9@]|{_TITLE}\.? |{_KEY}[-_A-Za-z]{{16}}"
 DIGIT_KINDS = ("phone", "card", "ssn")
 #: Reserved names, which belong to nobody, for the domain of e-mail surrogates.
 DOMAINS = ("example.com", "example.net", "example.org")

@@ -116,6 +116,17 @@ def test_surrogates_are_consistent_distinct_and_keep_format(spark):
     assert [out[i].text for i in (4, 5, None, 6)] == [None, "", "no data 12", "version 3.5 of 2024"]
 
 
+def test_keys_with_separators_or_without_digits_are_replaced(spark):
+    # Made-up keys.
+    keys = ["sk_live_" + "aB3dE6gH" * 3, "sk-proj-" + "Ab1_cD2-" * 3 + "x", "xoxb-" + "1234567890-" * 2 + "AbCdEfGhIjKl", "ghp_" + "abCDefGH" * 4, "sk" + "abcdefgh" * 2]
+    rows = [(i, f"Use {k} here.") for i, k in enumerate(keys)] + [(9, "An sk-learn-like tool for skilled-worker-programmes.")]
+    out = {r.row.doc_id: r for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for i, key in enumerate(keys):
+        assert out[i].n_replaced == 1 and re.fullmatch("Use " + re.sub("[0-9A-Za-z]", "[0-9A-Za-z]", key) + r" here\.", out[i].text)
+        assert not any(part in out[i].text for part in re.split("[-_]", key) if len(part) > 6)
+    assert out[9].text == rows[-1][1]
+
+
 def test_mix_meets_targets_and_caps(spark):
     rows = [(i, s, n, 1.0) for i, (s, n) in enumerate([("a", 10)] * 300 + [("b", 10)] * 300 + [(None, 10)] * 20 + [("c", 0)])]
     items = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
