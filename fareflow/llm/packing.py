@@ -130,7 +130,8 @@ def _solved(items: DataFrame, islands: int, capacity: int) -> DataFrame:
     room = F.aggregate("lengths", F.lit(capacity), lambda a, x: a - x)
     seen = items.select("island", F.array("length").alias("lengths"), F.lit(False).alias("guest"))
     for migration in range(MIGRATIONS + 1):
-        bins = stage(seen.groupBy("island").applyInArrow(_island(capacity, migration), "island long, bin long, lengths array<int>"), "bins")
+        # Islands are small but slow to solve, so they are spread by number, not by size.
+        bins = stage(seen.repartition(islands, "island").groupBy("island").applyInArrow(_island(capacity, migration), "island long, bin long, lengths array<int>"), "bins")
         spare = bins.groupBy("island").agg(F.sum(room).alias("room")).where(F.col("room") >= capacity)
         if islands == 1 or spare.isEmpty():
             break

@@ -1,7 +1,9 @@
 """Replace personal data with keyed surrogates of the same kind and format.
 
 Every entity gets one surrogate wherever it occurs, so references to the same
-person or account stay linked; different entities get different surrogates.
+person or account stay linked; different entities get different surrogates. Persons
+are found by their titles. Each of their names has a surrogate of its own, so
+"Mr. Smith", "Mr John Smith" and a plain "Smith" in the same text stay one person.
 Surrogates are drawn from a keyed hash: digits stay digits, letters keep their
 case, script and number, punctuation stays in place, and a person's name keeps its
 gender. A draw that another entity already has, or that is itself a real value of
@@ -11,6 +13,8 @@ are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ NAMES = {
     ("cyrillic", "surname"): ("Белых", "Бойко", "Грек", "Долгих", "Коваль", "Кравец", "Мельник", "Седых", "Ткач", "Черных"),
 }
 _TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
+#: A capitalised word: Smith, McDonald, O'Brien, Smith-Jones, SMITH.
+_NAME = r"\p{Lu}\p{L}*(?:['’]\p{Lu}\p{L}+|-\p{Lu}\p{L}+)*"
 #: What secret keys start with. Parts after a separator count as one key if they hold a digit or a long run of letters.
 _KEY = "(?:sk|ghp|xoxb|AKIA)"
 _KEY_PARTS = r"[-_](?=[-_A-Za-z]*[0-9]|(?:[A-Za-z]+[-_]+)*[A-Za-z]{16})[0-9A-Za-z](?:[-_]*[0-9A-Za-z]){15,}"
@@ -47,36 +53,58 @@ PATTERNS = {
     "phone": r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\p{N})",
     "card": r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\p{N})",
     "ssn": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
-    "person": rf"(?<!\p{{L}}){_TITLE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){_NAME}",
 }
+#: A title with one to three names, the last of them the surname.
+PERSON = rf"(?<!\p{{L}}){_TITLE}\.? {_NAME}(?: {_NAME}){{0,2}}"
 ENTITY = "|".join(PATTERNS.values()).replace(r"([ -])", r"(?<gap>[ -])").replace(r"\1", r"\k<gap>")
 #: Texts without a match of this hold no entity; it is much cheaper to try.
 MAY_HOLD = rf"[0-9@]|{_TITLE}\.? |{_KEY}[-_A-Za-z]{{16}}"
 DIGIT_KINDS = ("phone", "card", "ssn")
+NAME_KINDS = ("surname", "givenm", "givenf", "given")
+KEY_SETTING = "spark.fareflow.surrogate.key"
 #: Reserved names, which belong to nobody, for the domain of e-mail surrogates.
 DOMAINS = ("example.com", "example.net", "example.org")
 
 
+def _none() -> Column:
+    return F.array().cast("array<string>")
+
+
 def entities(text: Column) -> Column:
-    """All entities of a text in order; none for null."""
-    none = F.array().cast("array<string>")
-    return F.when(text.rlike(MAY_HOLD), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(none)
+    """All possible entities of a text in order, capitalised words included; none for null."""
+    return F.when(text.rlike(MAY_HOLD), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(_none())
 
 
 def _kind(entity: Column) -> Column:
-    kind = F.lit("person")
-    for name, pattern in reversed([p for p in PATTERNS.items() if p[0] != "person"]):
+    kind = F.lit("name")
+    for name, pattern in reversed([p for p in PATTERNS.items() if p[0] != "name"]):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
 def canonical(entity: Column) -> Column:
-    """kind:value, equal for all spellings of one entity (case, and for numbers the spacing)."""
+    """kind:value, equal for all spellings of one entity (case, and for numbers the spacing).
+
+    Null for what only looks like one: a capitalised word, or a long number whose check digit is wrong.
+    """
     kind = _kind(entity)
-    value = (F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(entity, r"\D", ""))
-             .when(kind == "iban", F.regexp_replace(entity, " ", ""))
-             .when(kind == "person", entity).otherwise(F.lower(entity)))
-    return F.concat(kind, F.lit(":"), value)
+    digits = F.regexp_replace(entity, r"\D", "")
+    value = (F.when(kind == "card", F.when(F.call_function("luhn_check", digits), digits)).when(kind.isin(*DIGIT_KINDS), digits)
+             .when(kind == "iban", F.regexp_replace(entity, " ", "")).otherwise(F.lower(entity)))
+    return F.when(kind != "name", F.concat(kind, F.lit(":"), value))
+
+
+def name_parts(text: Column) -> Column:
+    """Canonical given names, marked with the gender that the title tells, and surnames of the persons in a text."""
+    def parts(mention: Column) -> Column:
+        gender = F.lit("")
+        for g in ("m", "f"):
+            gender = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[g])})\.? "), g).otherwise(gender)
+        names = F.split(F.lower(F.regexp_replace(mention, rf"^{_TITLE}\.? ", "")), " ")
+        given = F.transform(F.slice(names, F.lit(1), F.size(names) - 1), lambda n: F.concat(F.lit("given"), gender, F.lit(":"), n))
+        return F.concat(given, F.array(F.concat(F.lit("surname:"), F.element_at(names, -1))))
+    return F.when(text.rlike(PERSON), F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), parts))).otherwise(_none())
 
 
 def _number(seed: Column, salt, below: int) -> Column:
@@ -99,21 +127,18 @@ def _pick(options: tuple[str, ...], seed: Column, salt: str) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in options]), (_number(seed, salt, len(options)) + 1).cast("int"))
 
 
-def _person(value: Column, seed: Column, attempt: Column) -> Column:
-    """Title kept, then names of the same script, gender and number; later attempts add a letter."""
-    title = F.regexp_extract(value, rf"^{_TITLE}\.?", 0)
-    named = F.regexp_replace(title, r"\.", "")
-    gender = F.when(named.isin(*TITLES["m"]), "m").when(named.isin(*TITLES["f"]), "f").otherwise(
-        F.when(_number(seed, "gender", 2) == 0, "m").otherwise("f"))
-    cyrillic = F.substring_index(value, " ", -1).rlike(r"^\p{IsCyrillic}")
+def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
+    """A name of the same script and gender; later attempts add a letter each."""
+    cyrillic = value.rlike(r"^\p{IsCyrillic}")
 
-    def name(part: str) -> Column:
+    def pick(part: str) -> Column:
         return F.when(cyrillic, _pick(NAMES["cyrillic", part], seed, part)).otherwise(_pick(NAMES["latin", part], seed, part))
-    surname = F.concat(name("surname"), F.array_join(F.transform(F.filter(
-        F.sequence(F.lit(0), attempt), lambda i: i > 0), lambda i: F.char((_number(seed, i, 26) + 97).cast("int"))), ""))
-    given = F.when(gender == "m", name("m")).otherwise(name("f"))
-    full = F.size(F.split(value, " ")) > 2
-    return F.concat_ws(" ", title, F.when(full, given), surname)
+    gender = F.when(kind == "given", F.when(_number(seed, "gender", 2) == 0, "m").otherwise("f")).otherwise(F.substring(kind, -1, 1))
+    name = F.when(kind == "surname", pick("surname")).when(gender == "m", pick("m")).otherwise(pick("f"))
+    letters = F.when(cyrillic, F.lit("абвгдеиклмнопрстуя")).otherwise(F.lit("abcdefghiklmnoprstuy"))
+    more = F.transform(F.filter(F.sequence(F.lit(0), attempt), lambda i: i > 0),
+                       lambda i: F.substring(letters, (_number(seed, i, 18) + 1).cast("int"), F.lit(1)))
+    return F.concat(name, F.array_join(more, ""))
 
 
 def _draw(canon: Column, attempt: Column, key: str) -> Column:
@@ -127,7 +152,7 @@ def _draw(canon: Column, attempt: Column, key: str) -> Column:
             .when(kind == "ip", octets).when(kind == "secret", _redrawn(value, seed, hex_only=True))
             .when(kind == "phone", F.concat(F.substring(value, 1, 1), _redrawn(F.substring(value, 2, 99), seed)))
             .when(kind == "iban", F.concat(F.substring(value, 1, 2), _redrawn(F.substring(value, 3, 99), seed)))
-            .when(kind == "person", _person(value, seed, attempt)).otherwise(_redrawn(value, seed)))
+            .when(kind.isin(*NAME_KINDS), _name(kind, value, seed, attempt)).otherwise(_redrawn(value, seed)))
 
 
 def surrogate_table(canons: DataFrame, key: str) -> DataFrame:
@@ -165,7 +190,13 @@ def _render(entity: Column, surrogate: Column) -> Column:
         .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: s["out"])
     spaced = F.when(entity.contains(" "), F.trim(F.regexp_replace(surrogate, "(.{4})", "$1 "))).otherwise(surrogate)
     return (F.when(kind.isin(*DIGIT_KINDS), poured).when(kind == "iban", spaced)
-            .when((kind != "person") & (entity == F.upper(entity)), F.upper(surrogate)).otherwise(surrogate))
+            .when((entity == F.upper(entity)) & (F.char_length(entity) > 1), F.upper(surrogate)).otherwise(surrogate))
+
+
+def _surrogate(surrogates: Column, entity: Column) -> Column:
+    """What a document's surrogates hold for an entity; null for a word that names none of its persons."""
+    names = [F.element_at(surrogates, F.concat(F.lit(f"{kind}:"), F.lower(entity))) for kind in NAME_KINDS]
+    return F.coalesce(F.element_at(surrogates, canonical(entity)), F.when(entity.rlike(rf"^{_NAME}$"), F.coalesce(*names)))
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -175,19 +206,23 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     with equal or null ids are handled alike. key is the secret that surrogates
     depend on: the same key gives the same surrogates for the same corpus.
     """
-    found = stage(docs.select("doc_id", entities(F.col("text")).alias("found")).where(F.size("found") > 0)
-                  .select("doc_id", F.explode(F.transform("found", canonical)).alias("canon")).distinct(), "found")
+    text = F.col("text")
+    found = stage(docs.select("doc_id", F.concat(F.transform(entities(text), canonical), name_parts(text)).alias("found"))
+                  .select("doc_id", F.explode("found").alias("canon")).where("canon is not null").distinct(), "found")
     table = surrogate_table(found.select("canon"), key)
     by_doc = (found.join(table, "canon").groupBy(F.col("doc_id").alias("found_id"))
               .agg(F.map_from_entries(F.collect_list(F.struct("canon", "surrogate"))).alias("surrogates")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(
         by_doc, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     pieces = F.split("text", ENTITY, -1)
-    inserted = F.transform(entities(F.col("text")), lambda e: _render(e, F.element_at("surrogates", canonical(e))))
-    rebuilt = F.array_join(F.flatten(F.zip_with(pieces, inserted, lambda p, e: F.array(p, F.coalesce(e, F.lit(""))))), "")
+    some = F.col("surrogates").isNotNull()
+    rows = rows.withColumn("entities", F.when(some, entities(text)))
+    rows = rows.withColumn("drawn", F.transform("entities", lambda e: _surrogate(F.col("surrogates"), e)))
+    inserted = F.concat(F.zip_with("entities", "drawn", lambda e, s: F.when(s.isNull(), e).otherwise(_render(e, s))), F.array(F.lit("")))
+    rebuilt = F.array_join(F.flatten(F.zip_with(pieces, inserted, lambda p, e: F.array(p, e))), "")
     return rows.select(
-        "row", F.when(F.col("surrogates").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        F.when(F.col("surrogates").isNull(), 0).otherwise(F.size(entities(F.col("text")))).cast("long").alias("n_replaced"))
+        "row", F.when(some, rebuilt).otherwise(text).alias("text"),
+        F.when(some, F.size(F.filter("drawn", lambda s: s.isNotNull()))).otherwise(0).cast("long").alias("n_replaced"))
 
 
 def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -200,8 +235,15 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def configured_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from the session's spark.fareflow.surrogate.key."""
-    return spark.conf.get("spark.fareflow.surrogate.key", "fareflow")
+    """The secret that surrogates depend on, from the session's spark.fareflow.surrogate.key.
+
+    Where none is set, the session gets a random one, so that nobody can compute the surrogates again.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def run_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

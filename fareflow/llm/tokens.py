@@ -14,7 +14,11 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a JSON file; the path may hold environment variables, read where the task runs."""
+    """The tokenizer of a JSON file; the path may hold environment variables, read where the task runs.
+
+    It works in the calling thread alone: Spark's tasks already use all cores.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(os.path.expandvars(path))
 
 

@@ -116,6 +116,39 @@ def test_surrogates_are_consistent_distinct_and_keep_format(spark):
     assert [out[i].text for i in (4, 5, None, 6)] == [None, "", "no data 12", "version 3.5 of 2024"]
 
 
+def _surrogated(spark, texts: list[str]) -> list[str]:
+    rows = surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.row.doc_id)]
+
+
+def test_all_mentions_of_a_person_get_the_same_names(spark):
+    # Made-up persons.
+    one, two, three, four, five, six = _surrogated(spark, [
+        "Mr Smith met Mr. John Smith. Later Smith's dog and JOHN SMITH left; Berlin was cold.", "Mrs. Anna Smith, then Anna.",
+        "Mr McDonald and Mr O'Brien and Frau Schmidt-Rottluff.", "Smith said no.", "Dr. Anna Smith", "господин Иванов и Иванов"])
+    surname, given = re.fullmatch(r"Mr (\w+) met Mr\. (\w+) \1\. Later \1's dog and [A-Z]+ [A-Z]+ left; Berlin was cold\.", one).groups()
+    assert f"{given.upper()} {surname.upper()} left" in one and given in surrogates.NAMES["latin", "m"] and "Smith" not in one
+    anna = re.fullmatch(rf"Mrs\. (\w+) {surname}, then \1\.", two)[1]
+    assert anna in surrogates.NAMES["latin", "f"]
+    assert not re.search("Donald|Brien|Schmidt|Rottluff|Petit[A-Z]", three) and re.fullmatch(r"Mr \w+ and Mr \w+ and Frau \w+\.", three)
+    assert four == "Smith said no." and five.endswith(surname) and "Anna Smith" not in five
+    assert re.fullmatch(r"господин (\w+) и \1", six) and "Иванов" not in six
+
+
+def test_long_numbers_without_a_valid_check_digit_stay(spark):
+    texts = ["at 1704067200000 ms", "no card: 4111111111111112", "card 4111111111111111"]
+    same, other, card = _surrogated(spark, texts)
+    assert [same, other] == texts[:2] and re.fullmatch(r"card \d{16}", card) and card != texts[2]
+
+
+def test_a_session_without_a_key_draws_its_own(spark):
+    before = spark.conf.get(surrogates.KEY_SETTING, None)
+    spark.conf.unset(surrogates.KEY_SETTING)
+    drawn = surrogates.configured_key(spark)
+    assert len(drawn) == 64 and surrogates.configured_key(spark) == drawn
+    spark.conf.set(surrogates.KEY_SETTING, before) if before else spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_keys_with_separators_or_without_digits_are_replaced(spark):
     # Made-up keys.
     keys = ["sk_live_" + "aB3dE6gH" * 3, "sk-proj-" + "Ab1_cD2-" * 3 + "x", "xoxb-" + "1234567890-" * 2 + "AbCdEfGhIjKl", "ghp_" + "abCDefGH" * 4, "sk" + "abcdefgh" * 2]
