@@ -36,7 +36,9 @@ NAMES = {
     ("cyrillic", "f"): ("Анна", "Вера", "Галина", "Дарья", "Елена", "Ирина", "Ксения", "Лидия", "Мария", "Нина"),
     ("cyrillic", "surname"): ("Белых", "Бойко", "Грек", "Долгих", "Коваль", "Кравец", "Мельник", "Седых", "Ткач", "Черных"),
 }
-_TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
+_ALL_TITLES = [t for group in TITLES.values() for t in group]
+#: Any title; the look at the first letter saves trying each title at every letter of a text.
+_TITLE = f"(?=[{''.join(sorted({t[0] for t in _ALL_TITLES}))}])(?:{'|'.join(_ALL_TITLES)})"
 #: A capitalised word: Smith, McDonald, O'Brien, Smith-Jones, SMITH.
 _NAME = r"\p{Lu}\p{L}*(?:['’]\p{Lu}\p{L}+|-\p{Lu}\p{L}+)*"
 #: What secret keys start with. Parts after a separator count as one key if they hold a digit or a long run of letters.
@@ -53,11 +55,12 @@ PATTERNS = {
     "phone": r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\p{N})",
     "card": r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\p{N})",
     "ssn": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
-    "name": rf"(?<!\p{{L}}){_NAME}",
 }
 #: A title with one to three names, the last of them the surname.
 PERSON = rf"(?<!\p{{L}}){_TITLE}\.? {_NAME}(?: {_NAME}){{0,2}}"
 ENTITY = "|".join(PATTERNS.values()).replace(r"([ -])", r"(?<gap>[ -])").replace(r"\1", r"\k<gap>")
+#: In texts with persons every capitalised word may name one of them.
+ENTITY_OR_NAME = rf"{ENTITY}|(?<!\p{{L}}){_NAME}"
 #: Texts without a match of this hold no entity; it is much cheaper to try.
 MAY_HOLD = rf"[0-9@]|{_TITLE}\.? |{_KEY}[-_A-Za-z]{{16}}"
 DIGIT_KINDS = ("phone", "card", "ssn")
@@ -72,13 +75,13 @@ def _none() -> Column:
 
 
 def entities(text: Column) -> Column:
-    """All possible entities of a text in order, capitalised words included; none for null."""
+    """All possible entities of a text in order, but for names; none for null."""
     return F.when(text.rlike(MAY_HOLD), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(_none())
 
 
 def _kind(entity: Column) -> Column:
     kind = F.lit("name")
-    for name, pattern in reversed([p for p in PATTERNS.items() if p[0] != "name"]):
+    for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
@@ -104,7 +107,7 @@ def name_parts(text: Column) -> Column:
         names = F.split(F.lower(F.regexp_replace(mention, rf"^{_TITLE}\.? ", "")), " ")
         given = F.transform(F.slice(names, F.lit(1), F.size(names) - 1), lambda n: F.concat(F.lit("given"), gender, F.lit(":"), n))
         return F.concat(given, F.array(F.concat(F.lit("surname:"), F.element_at(names, -1))))
-    return F.when(text.rlike(PERSON), F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), parts))).otherwise(_none())
+    return F.flatten(F.transform(F.coalesce(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), _none()), parts))
 
 
 def _number(seed: Column, salt, below: int) -> Column:
@@ -214,9 +217,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
               .agg(F.map_from_entries(F.collect_list(F.struct("canon", "surrogate"))).alias("surrogates")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(
         by_doc, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-    pieces = F.split("text", ENTITY, -1)
     some = F.col("surrogates").isNotNull()
-    rows = rows.withColumn("entities", F.when(some, entities(text)))
+    named = F.exists(F.map_keys("surrogates"), lambda k: F.substring_index(k, ":", 1).isin(*NAME_KINDS))
+    pieces = F.when(named, F.split("text", ENTITY_OR_NAME, -1)).otherwise(F.split("text", ENTITY, -1))
+    rows = rows.withColumn("entities", F.when(named, F.regexp_extract_all(text, F.lit(ENTITY_OR_NAME), F.lit(0))).when(some, entities(text)))
     rows = rows.withColumn("drawn", F.transform("entities", lambda e: _surrogate(F.col("surrogates"), e)))
     inserted = F.concat(F.zip_with("entities", "drawn", lambda e, s: F.when(s.isNull(), e).otherwise(_render(e, s))), F.array(F.lit("")))
     rebuilt = F.array_join(F.flatten(F.zip_with(pieces, inserted, lambda p, e: F.array(p, e))), "")
