@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.plans.trips import load_trips, load_zones
+from fareflow.sources.deliveries import read_monthly_trips
+from fareflow.sources.ingest import read_zones_table
 from fareflow.sources.zones import conform_zones
 
 TRIPS_VIEW = "trips"
@@ -37,6 +39,11 @@ def register_data_folder(spark: SparkSession, data_dir: str) -> None:
     register_views(load_trips(spark, data_dir), conform_zones(load_zones(spark, data_dir)))
 
 
+def register_loaded_tables(spark: SparkSession, table_root: str) -> None:
+    """Register the trips and zones tables that a load of deliveries wrote under a folder as views."""
+    register_views(read_monthly_trips(spark, f"{table_root}/trips"), read_zones_table(spark, f"{table_root}/zones"))
+
+
 def run_ad_hoc_sql_over_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the views of a data folder and run the example borough summary over them."""
     register_data_folder(spark, data_dir)

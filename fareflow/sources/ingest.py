@@ -65,10 +65,17 @@ class MonthMissing(LookupError):
     """A month has no source records."""
 
 
-def is_unreadable(err: Exception) -> bool:
-    """Whether an error says that source files are missing or cannot be read as records."""
-    marks = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "is not a Parquet file")
-    return isinstance(err, (MonthMissing, AnalysisException)) or any(m in str(err) for m in marks)
+def is_damaged(err: Exception) -> bool:
+    """Whether an error says that a source file is damaged, however often it is read."""
+    return any(mark in str(err) for mark in ("is not a Parquet file", "expected magic number"))
+
+
+def is_unusable(err: Exception) -> bool:
+    """Whether a month cannot be loaded at all: missing files or columns, or damaged files.
+
+    Other read errors, such as a lost connection, may pass and are no reason to leave a month out.
+    """
+    return isinstance(err, (MonthMissing, AnalysisException)) or is_damaged(err)
 
 
 def months_of(year: int, n: int) -> list[str]:
@@ -171,7 +178,7 @@ def _load_months(spark: SparkSession, source: MonthSource, months: list[str],
         try:
             kept = _write_month(spark, source, month, cap, first_id, version_dir)
         except Exception as err:
-            if not is_unreadable(err):
+            if not is_unusable(err):
                 raise
             LOG.warning("month %s skipped: %s", month, str(err).splitlines()[0] if str(err) else type(err).__name__)
             if i == 0 and must_load_first:
@@ -241,6 +248,16 @@ def append_trip_month(spark: SparkSession, source: MonthSource, trips_dir: str,
     return appended, status[0]
 
 
+def _usable(source: MonthSource, month: str) -> bool:
+    try:
+        source(month)
+    except Exception as err:
+        if not is_unusable(err):
+            raise
+        return False
+    return True
+
+
 def resume_trip_load(spark: SparkSession, source: MonthSource, trips_dir: str,
                      months: int = DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
                      first_cap: int | None = None, later_cap: int | None = None,
@@ -250,15 +267,16 @@ def resume_trip_load(spark: SparkSession, source: MonthSource, trips_dir: str,
     Months committed by the stopped run are kept; a month it left partly
     written has no commit marker and is ignored, then loaded again under a new
     folder. New months are numbered on from the table's largest id. With no
-    committed month at all, this is a fresh ``build_trip_tables``.
+    committed month at all, this is a fresh ``build_trip_tables``. So it is where a
+    month was left out before and can be loaded now, as later ids depend on it.
     """
     month_list = months_of(year, months)
     version_dir = tablestore.current_month_version(spark, trips_dir)
-    if version_dir is None:
+    done = tablestore.committed_months(spark, version_dir) if version_dir else {}
+    last_done = max((month_list.index(m) for m in done if m in month_list), default=-1)
+    if last_done < 0 or any(_usable(source, m) for m in month_list[:last_done] if m not in done):
         return build_trip_tables(spark, source, trips_dir, months, year, first_cap, later_cap, zones)
     zone_load = zones() if zones is not None else None
-    done = tablestore.committed_months(spark, version_dir)
-    last_done = max((month_list.index(m) for m in done if m in month_list), default=-1)
     status = []
     for m in month_list[:last_done + 1]:
         kept = spark.read.schema(TRIPS_SCHEMA).parquet(done[m]).count() if m in done else 0

@@ -22,20 +22,21 @@ SUCCESS = "_SUCCESS"
 VERSION_PREFIX = "v"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -112,7 +113,7 @@ def committed_parts(spark: SparkSession, parent: str) -> dict[str, str]:
 
 def is_part_committed(spark: SparkSession, parent: str, part: str) -> bool:
     """Whether an attempt of ``part`` was committed; looks at that part's folders only."""
-    fs, marker = _fs(spark, f"{parent.rstrip('/')}/{part}.*/{SUCCESS}")
+    fs, marker = file_system(spark, f"{parent.rstrip('/')}/{part}.*/{SUCCESS}")
     found = fs.globStatus(marker)
     return found is not None and len(found) > 0
 

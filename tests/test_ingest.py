@@ -245,6 +245,32 @@ def test_a_passing_fault_stops_the_load_and_resuming_leaves_no_hole(spark, scrat
     assert sorted(resumed.trips.collect()) == sorted(whole.trips.collect())
 
 
+def test_a_lost_connection_leaves_no_month_out(spark, scratch_dir):
+    good = ingest.records_by_file_month(_records(spark, _three_months()))
+
+    def faulty(month):
+        if month == "2024-02":
+            raise OSError("FAILED_READ_FILE: connection reset")  # made up for the test
+        return good(month)
+
+    with pytest.raises(OSError):
+        ingest.build_trip_tables(spark, faulty, f"{scratch_dir}/t", months=3)
+    resumed = ingest.resume_trip_load(spark, good, f"{scratch_dir}/t", months=3)
+    whole = ingest.build_trip_tables(spark, good, f"{scratch_dir}/w", months=3)
+    assert sorted(resumed.trips.collect()) == sorted(whole.trips.collect())
+
+
+def test_resuming_loads_a_month_that_was_missing_before(spark, scratch_dir):
+    rows = _three_months()
+    early = ingest.records_by_file_month(_records(spark, [r for r in rows if "2024-02" not in r[0]]))
+    assert [m[1] for m in ingest.build_trip_tables(spark, early, f"{scratch_dir}/t", months=3).months] == ["loaded", "skipped", "loaded"]
+    good = ingest.records_by_file_month(_records(spark, rows))
+    resumed = ingest.resume_trip_load(spark, good, f"{scratch_dir}/t", months=3)
+    whole = ingest.build_trip_tables(spark, good, f"{scratch_dir}/w", months=3)
+    assert [m[1] for m in resumed.months] == ["loaded"] * 3
+    assert sorted(resumed.trips.collect()) == sorted(whole.trips.collect())
+
+
 def test_a_failed_load_does_not_touch_the_zones(spark, scratch_dir):
     rows = [r for r in _three_months() if "2024-01" not in r[0]]
     called = []
