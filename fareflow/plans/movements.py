@@ -122,7 +122,7 @@ ZONE_BUSY_SPELLS_SQL = CLEAN_TRIPS_SQL + """
          COALESCE(moment > LAG(moment) OVER (PARTITION BY pickup_location_id ORDER BY moment) + INTERVAL 30 MINUTE, TRUE) AS fresh
   FROM trips
 ), numbered AS (
-  SELECT *, SUM(CAST(fresh AS INTEGER)) OVER (PARTITION BY pickup_location_id ORDER BY moment ROWS UNBOUNDED PRECEDING) AS spell FROM paused
+  SELECT *, SUM(CAST(fresh AS INTEGER)) OVER (PARTITION BY pickup_location_id ORDER BY moment) AS spell FROM paused
 ), spells AS (
   SELECT pickup_location_id, MIN(moment) AS spell_start, MAX(moment) AS spell_end, COUNT(*) AS num_trips FROM numbered GROUP BY pickup_location_id, spell
 )
