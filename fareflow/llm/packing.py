@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.staging import read_table, stage
-from fareflow.llm.tokens import encode_texts, load_tokenizer
+from fareflow.llm.tokens import encoder
 
 CAPACITY = 1024
 END_ID = 2
@@ -187,13 +187,13 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def _cut(path: str, capacity: int, end_id: int):
     """Arrow function: each document's pieces with their ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
+        encode = encoder(path).ids
         for batch in batches:
             for row in range(0, batch.num_rows, TEXT_ROWS):
                 part = batch.slice(row, TEXT_ROWS)
                 owner, piece, start, length, ids = [], [], [], [], []
-                for i, tokens in enumerate(encode_texts(tokenizer, part.column("text").to_pylist())):
-                    tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    tokens = np.append(encode(text), np.uint32(end_id)).astype("<u4")
                     ends = range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)
                     for k, end in enumerate(ends):
                         begin = max(0, end - capacity)

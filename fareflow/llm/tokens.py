@@ -4,35 +4,47 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CUT_CHARS = 1 << 15
-#: A byte-level tokenizer never joins characters over a single space between visible characters.
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Parts whose ids are remembered may have this many characters together.
+KNOWN_CHARS = 1 << 22
+#: Places where a byte-level tokenizer never joins characters: before a single space or line feed
+#: between visible characters, and between a letter and the sign that ends a clause.
+SAFE_CUT = re.compile(r"(?=[ \n.,;:!?])(?:(?<=\S)(?=[ \n]\S)|(?<=[A-Za-z])(?=[.,;:!?]))")
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a JSON file; the path may hold environment variables, read where the task runs.
+class Encoder:
+    """Encodes whole texts with the tokenizer of a JSON file.
 
-    It works in the calling thread alone: Spark's tasks already use all cores.
+    Texts are encoded in parts of about a word. Most were seen before, and their ids are looked up. The path may hold environment variables, read where the
+    task runs. All work stays in the calling thread: Spark's tasks already use all cores.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(os.path.expandvars(path))
 
-
-def cut_text(text: str, size: int = CUT_CHARS) -> list[str]:
-    """The text in parts of about size characters, whose token ids together are those of the text."""
-    parts, start = [], 0
-    while (cut := SAFE_CUT.search(text, start + size)) is not None:
-        parts.append(text[start:cut.start()])
-        start = cut.start()
-    return [*parts, text[start:]]
-
-
-def encode_texts(tokenizer: Tokenizer, texts: list[str | None]) -> list[np.ndarray]:
-    """The ids of each text without special tokens around it; none for null."""
-    parts = [cut_text(text or "") for text in texts]
-    ids = iter(tokenizer.encode_batch_fast([p for some in parts for p in some], add_special_tokens=False))
-    return [np.concatenate([np.array(next(ids).ids, dtype="<u4") for _ in some]) for some in parts]
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
+
+    def _encoded(self, parts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """The ids of a text without special tokens around it; none for null."""
+        parts = SAFE_CUT.split(text or "")
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = list(set(parts).difference(self.known))
+        self.known.update(zip(new, self._encoded(new)))
+        self.known_chars += sum(map(len, new))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype=np.uint32)
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of a file; tasks that follow one another in a Python worker share it and the parts it knows."""
+    return Encoder(path)

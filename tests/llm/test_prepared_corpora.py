@@ -118,13 +118,13 @@ def _tokenizer() -> str:
     return packing.TOKENIZER
 
 
-def test_cut_texts_have_the_ids_of_whole_texts():
-    tokenizer, rng = tokens.load_tokenizer(_tokenizer()), random.Random(2)
-    signs = ["a", "b1", "'s", ".", " ", " ", "  ", "\n", "\t", "\x85", "　", "é", "<|endoftext|>"]
-    for _ in range(2000):
+def test_cut_texts_have_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_CHARS", 500)
+    encoder, rng = tokens.Encoder(_tokenizer()), random.Random(2)
+    signs = ["a", "b1", "'s", ".", ",", "?!", "\n", " ", " ", "  ", "\n", "\t", "\x85", "　", "é", "<|endoftext|>"]
+    for _ in range(20_000):
         text = "".join(rng.choices(signs, k=rng.randrange(30)))
-        ids = [i for part in tokens.cut_text(text, 3) for i in tokenizer.encode(part, add_special_tokens=False).ids]
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_hold_every_token_in_order_and_sequences_have_no_gaps(spark):
@@ -132,7 +132,7 @@ def test_pieces_hold_every_token_in_order_and_sequences_have_no_gaps(spark):
     rows = [(i, " ".join(rng.choices(["one", "two,", "größer", "\n"], k=rng.randrange(150))), 0) for i in range(300)]
     rows += [(400, None, 0), (401, "", 0), (402, "a b " * 5000, 0), (None, "same", 0), (None, "same", 0)]
     packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, item int"), path, capacity=64)
-    tokenizer = tokens.load_tokenizer(path)
+    tokenizer = tokens.Encoder(path).tokenizer
     found, used = defaultdict(list), defaultdict(list)
     for r in packed.collect():
         found[r.doc_id].append((r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()))
