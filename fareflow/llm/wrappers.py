@@ -5,15 +5,20 @@ reference page of the host by simple tree matching; elements whose text is the s
 on most pages form the host's template, and what varies is content. Elements that
 say what they are (navigation, adverts, comments and the like) are not content, so
 that a host with a single page is handled too. Names can mislead, as in a page that
-lies in one form or in a "sidebar-left" container: a named element that holds the
-main article or most of the page's text is read like any other. Text inside an
-article is never template, so that a passage which several articles repeat is kept.
+lies in one form or in a "sidebar-left" container: a named element is read if it holds the
+main article, or if the page has no text outside such elements. Inside an article the template
+covers labels and lists of links only, so that a passage which several articles repeat is kept.
+
+Pages are read in one pass by the rules that browsers follow for tags and attributes. Subtrees
+of the same shape match as a whole, so only what differs between two pages is searched.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,221 +29,303 @@ from fareflow.llm.staging import read_table, stage
 
 #: References of all hosts up to this size are sent to every executor.
 BROADCAST_BYTES = 32 << 20
-#: Elements nested deeper than this are read but not aligned.
-ALIGNED_LEVELS = 200
 #: An element is template if its text is the same on this share of at least LEAST_PAGES pages.
 CONSTANT_SHARE, LEAST_PAGES = 0.5, 2
-
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
-_MARKS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Neighbouring elements that are matched at a time where their shapes differ.
+WINDOW = 64
+#: Text of more words than this reads as running text, in whatever element it is.
+LABEL_WORDS = 10
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(>?)")
+#: An attribute: a name, and a value in quotes or up to the next white space or end of the tag.
+_ATTRIBUTE = re.compile(r"""[\s/]*+(?:(=?[^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]*+))?+)""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in RAW}
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup td th time tt u var wbr".split())
-#: Elements that end an open element of the given kinds.
+#: Elements that end an open element of the given kinds, unless one of the BARRIERS lies between.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "option": ("option",), "p": ("p",)} | {
     tag: ("p",) for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
+BARRIERS = frozenset("ul ol table dl div article section".split())
 #: Elements that are never part of an article, and words in class, id or role that hint at it.
 ASIDE = frozenset("aside button dialog footer head menu nav select".split()) | RAW
 ASIDE_MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
-#: Discussions may well be longer than the article they follow.
-DISCUSSION_MARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|responses)(?=$|[\s_-])", re.I)
-#: A form or marked element with this share of the page's text holds the content; a discussion needs the second share.
-CONTENT_SHARE, DISCUSSION_SHARE = 0.5, 0.9
+#: Elements of running text.
+PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 p pre table".split())
 
 
 class Element:
-    """An element that is not inline: its label, child elements and text runs in order."""
+    """An element that is not inline: its child elements and text runs in order.
 
-    __slots__ = ("tag", "marks", "parts", "aside", "hinted", "children")
+    place counts elements in page order. shape stands for the tags of the element and all below it,
+    size for their number, and text for all text
+    below, 0 if there is none. fixed says whether the element may be template; it is None where an article lies in it.
+    """
 
-    def __init__(self, tag: str, marks: str):
-        self.tag, self.marks = tag, marks
+    __slots__ = ("tag", "parts", "children", "aside", "hinted", "place", "within", "prose", "shape", "size", "text", "fixed")
+
+    def __init__(self, tag: str, marks: str, parent: Element | None, place: int):
+        self.tag, self.place = tag, place
         self.parts: list[str | Element] = []
         self.children: list[Element] = []
-        self.aside = tag in ASIDE
+        self.within = parent is not None and (parent.within or parent.tag in ARTICLE)
+        self.prose = tag in PROSE or parent is not None and parent.prose
+        # A header outside articles and sections is that of the site.
+        self.aside = tag in ASIDE or tag == "header" and not self.within and parent.tag != "section"
         self.hinted = tag == "form" or tag != "main" and bool(marks and ASIDE_MARKS.search(marks))
 
 
-def parse(html: str) -> Element:
-    """The tree of a page. Missing and stray end tags are accepted; text that closes nothing stays text."""
-    root = Element("html", "")
-    stack = [root]
-    at = 0
-    while match := _TOKEN.match(html, at):
+def read_tag(html: str, at: int) -> tuple[int, str]:
+    """From behind a tag's name: where the tag ends, and the values of its class, id and role."""
+    marks = []
+    while at < len(html) and html[at] != ">":
+        match = _ATTRIBUTE.match(html, at)
         at = match.end()
-        closing, tag, rest = match.groups()
-        if tag is None:
-            piece = match.group()
-            if piece[0] != "<" or piece == "<":
-                stack[-1].parts.append(references.unescape(piece) if "&" in piece else piece)
+        if match[2] and match[1].lower() in ("class", "id", "role"):
+            marks.append(match[2].strip("\"'"))
+    return at + 1, " ".join(marks)
+
+
+def parse(html: str) -> list[Element]:
+    """The elements of a page in page order, the page itself first.
+
+    Missing and stray end tags are accepted, and a tag that never ends hides the rest, as in a browser.
+    """
+    elements = [Element("html", "", None, 0)]
+    stack, open_tags, at = elements[:], Counter(), 0
+
+    def close(depth: int) -> None:
+        open_tags.subtract([e.tag for e in stack[depth:]])
+        del stack[depth:]
+
+    while at < len(html):
+        if html[at] != "<":
+            end = html.find("<", at)
+            end = len(html) if end < 0 else end
+            stack[-1].parts.append(references.unescape(html[at:end]))
+            at = end
             continue
+        match = _TAG.match(html, at)
+        if match is None:
+            if html.startswith(("<!", "<?", "</"), at):
+                mark = "-->" if html.startswith("<!--", at) else ">"
+                end = html.find(mark, at + 2)
+                at = len(html) if end < 0 else end + len(mark)
+            else:
+                stack[-1].parts.append("<")
+                at += 1
+            continue
+        closing, tag, ended = match.groups()
         tag = tag.lower()
+        at, marks = (match.end(), "") if ended else read_tag(html, match.end())
         if tag in RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if html[at - 2] != "/" or tag != "svg":
+                end = _RAW_END[tag].search(html, at)
+                at = end.end() if end else len(html)
         elif tag in ("br", "td", "th", "wbr"):
             stack[-1].parts.append(" ")
-        elif tag in VOID or tag in INLINE and not (rest and ASIDE_MARKS.search(rest)) or tag in ("html", "body"):
+        elif tag in VOID or tag in INLINE and not (marks and ASIDE_MARKS.search(marks)) and not (closing and open_tags[tag]) or tag in ("html", "body"):
             continue
         elif closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if open_tags[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag))
         else:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ENDS.get(tag, ()):
-                    del stack[depth:]
-                    break
-                if stack[depth].tag in ("ul", "ol", "table", "dl", "div", "article", "section"):
-                    break
-            element = Element(tag, " ".join(m[1].strip("\"'") for m in _MARKS.findall(rest)) if "=" in rest else "")
+            if any(open_tags[t] > 0 for t in ENDS.get(tag, ())):
+                depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag in ENDS[tag] or stack[d].tag in BARRIERS), 0)
+                if depth and stack[depth].tag in ENDS[tag]:
+                    close(depth)
+            element = Element(tag, marks, stack[-1], len(elements))
             stack[-1].parts.append(element)
             stack[-1].children.append(element)
             stack.append(element)
-    return root
-
-
-def whole_text(element: Element) -> str:
-    """All text below an element, white space collapsed."""
-    out: list[str] = []
-    waiting: list[str | Element] = [element]
-    while waiting:
-        part = waiting.pop()
+            elements.append(element)
+            open_tags[tag] += 1
+    for element in reversed(elements):
+        _describe(element)
+    return elements
+
+
+def _describe(element: Element) -> None:
+    """Join the text between an element's children, and sum up what is below it; its children come first."""
+    parts: list[str | Element] = []
+    texts: list[str] = []
+    for part in [*element.parts, None]:
         if isinstance(part, str):
-            out.append(part)
-        else:
-            out.append(" ")
-            waiting.extend(reversed(part.parts))
-    return " ".join("".join(out).split())
-
-
-def matching(one: list[Element], other: list[Element], levels: int = ALIGNED_LEVELS) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching of two child lists: the size of the largest order-preserving matching, and its pairs.
-
-    Elements match if their tags do. Leaves that match at the start need no search.
+            texts.append(part)
+            continue
+        if joined := " ".join("".join(texts).split()):
+            parts.append(joined)
+        texts = []
+        if part is not None:
+            parts.append(part)
+    element.parts = parts
+    said = [hash(p) if isinstance(p, str) else p.text for p in parts if isinstance(p, str) or p.text]
+    element.text = said[0] if len(said) == 1 else hash(tuple(said)) if said else 0
+    element.shape = hash((element.tag, *(c.shape for c in element.children)))
+    element.size = 1 + sum(c.size for c in element.children)
+    element.prose |= any(c.prose for c in element.children) or any(isinstance(p, str) and p.count(" ") >= LABEL_WORDS for p in parts)
+    holds_article = element.tag in ARTICLE or any(not c.within and c.fixed is None for c in element.children)
+    element.fixed = None if holds_article and not element.within else not (element.within and element.prose)
+
+
+def _ends(one: list[Element], other: list[Element]) -> tuple[int, int]:
+    """How many elements of equal shape two lists have in common at their start, and after that at their end."""
+    most = min(len(one), len(other))
+    start = next((i for i in range(most) if one[i].shape != other[i].shape), most)
+    end = next((i for i in range(most - start) if one[-1 - i].shape != other[-1 - i].shape), most - start)
+    return start, end
+
+
+class Matcher:
+    """Simple tree matching of two pages: the largest matching that keeps order and parents; elements match if their tags do.
+
+    How much of two subtrees matches depends on their shapes alone, and is worked out once for each pair of shapes.
     """
-    pairs: list[tuple[Element, Element]] = []
-    start = 0
-    while start < min(len(one), len(other)) and one[start].tag == other[start].tag and not one[start].children and not other[start].children:
-        pairs.append((one[start], other[start]))
-        start += 1
-    one, other = one[start:], other[start:]
-    if not one or not other:
-        return len(pairs), pairs
-    found: dict[tuple[int, int], tuple[int, list]] = {}
-    best = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
-    for i, a in enumerate(one):
-        row, above = best[i + 1], best[i]
-        for j, b in enumerate(other):
-            row[j + 1] = max(row[j], above[j + 1])
-            if a.tag == b.tag:
-                below = found[i, j] = matching(a.children, b.children, levels - 1) if levels and a.children and b.children else (0, [])
-                row[j + 1] = max(row[j + 1], above[j] + 1 + below[0])
-    i, j = len(one), len(other)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((one[i], other[j]))
-            pairs.extend(found[i, j][1])
-    return start + best[-1][-1], pairs
-
 
-def numbered(root: Element) -> dict[int, int]:
-    """Place of each element in page order, by identity; elements inside an article have none."""
-    places: dict[int, int] = {}
-    waiting = [root]
+    def __init__(self) -> None:
+        self.known: dict[tuple[int, int], int] = {}
+
+    def common(self, a: Element, b: Element) -> int:
+        """The number of elements that match if a is matched with b."""
+        above = 0
+        while a.shape != b.shape:
+            if a.tag != b.tag:
+                return above
+            if (a.shape, b.shape) in self.known:
+                return above + self.known[a.shape, b.shape]
+            start, end = _ends(a.children, b.children)
+            one, other = a.children[start:len(a.children) - end], b.children[start:len(b.children) - end]
+            equal = 1 + sum(c.size for c in a.children[:start]) + sum(c.size for c in a.children[len(a.children) - end:])
+            if len(one) != 1 or len(other) != 1:
+                found = self.known[a.shape, b.shape] = equal + sum(self.common(x, y) for x, y in self.chosen(one, other))
+                return above + found
+            above, a, b = above + equal, one[0], other[0]
+        return above + a.size
+
+    def chosen(self, one: list[Element], other: list[Element]) -> Iterator[tuple[Element, Element]]:
+        """The pairs of a best matching of two lists of siblings, found within windows that move on behind the last pair."""
+        i = j = 0
+        while i < len(one) and j < len(other):
+            start, _ = _ends(one[i:i + WINDOW], other[j:j + WINDOW])
+            if start:
+                yield from zip(one[i:i + start], other[j:j + start])
+                i, j = i + start, j + start
+                continue
+            left, right = one[i:i + WINDOW], other[j:j + WINDOW]
+            pairs = self._best(left, right)
+            yield from ((left[x], right[y]) for x, y in pairs)
+            i, j = (i + pairs[-1][0] + 1, j + pairs[-1][1] + 1) if pairs else (i + len(left), j + len(right))
+
+    def _best(self, one: list[Element], other: list[Element]) -> list[tuple[int, int]]:
+        if len(one) == len(other) == 1:
+            return [(0, 0)] if one[0].tag == other[0].tag else []
+        gain = [[self.common(a, b) if a.tag == b.tag else 0 for b in other] for a in one]
+        best = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i in range(len(one)):
+            for j in range(len(other)):
+                best[i + 1][j + 1] = max(best[i + 1][j], best[i][j + 1], best[i][j] + gain[i][j])
+        pairs, i, j = [], len(one), len(other)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+        return pairs[::-1]
+
+
+def matching(one: Element, other: Element) -> Iterator[tuple[Element, Element]]:
+    """All matched pairs below two pages."""
+    # Only Python frames are nested, at most one for each level of elements.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1 << 20))
+    matcher, waiting = Matcher(), [(one, other)]
     while waiting:
-        element = waiting.pop()
-        places[id(element)] = len(places)
-        if element.tag not in ARTICLE:
-            waiting.extend(reversed(element.children))
-    return places
+        a, b = waiting.pop()
+        start, end = _ends(a.children, b.children)
+        left, right = len(a.children) - end, len(b.children) - end
+        pairs = [*zip(a.children[:start], b.children[:start]), *matcher.chosen(a.children[start:left], b.children[start:right]),
+                 *zip(a.children[left:], b.children[right:])]
+        yield from pairs
+        waiting.extend(pairs)
 
 
-def settle_hints(page: Element, template: set[int]) -> None:
-    """Make asides of the forms and marked elements that hold neither the main article nor most of the text.
+def settle_hints(elements: list[Element], template: set[int]) -> None:
+    """Make asides of forms and marked elements, unless they hold the main article or all text of the page.
 
     The main article is a main element or an article with a first-level heading; teasers have lower ones.
-
-    Text in the template and in elements that are asides by their tag does not count.
+    If all text lies in such elements, the one with most of it is read, and judged inside in the same way.
     """
-    order: list[Element] = []
-    waiting = [page]
-    while waiting:
-        element = waiting.pop()
-        if not element.aside and id(element) not in template:
-            order.append(element)
-            waiting.extend(element.children)
-    if not any(e.hinted for e in order):
-        return
-    sizes: dict[int, int] = {}
-    headed: set[int] = set()
-    main: set[int] = set()
-    for element in reversed(order):
-        sizes[id(element)] = sum(len("".join(p.split())) if isinstance(p, str) else sizes.get(id(p), 0) for p in element.parts)
-        if element.tag == "h1" or any(id(c) in headed for c in element.children):
-            headed.add(id(element))
-        if element.tag == "main" or element.tag == "article" and id(element) in headed or any(id(c) in main for c in element.children):
-            main.add(id(element))
-    for element in order:
-        if element.hinted and id(element) not in main:
-            share = DISCUSSION_SHARE if DISCUSSION_MARKS.search(element.marks) else CONTENT_SHARE
-            element.aside = sizes[id(element)] < share * sizes[id(page)]
-
-
-def main_text(page: Element, template: set[int]) -> str:
-    """Text blocks outside the template (elements by identity) and asides, one to a line.
+    sizes, headed, main = [0] * len(elements), set(), set()
+    for element in reversed(elements):
+        if element.aside or element.place in template:
+            continue
+        sizes[element.place] = sum(len(p) if isinstance(p, str) else sizes[p.place] for p in element.parts)
+        if element.tag == "h1" or any(c.place in headed for c in element.children):
+            headed.add(element.place)
+        if element.tag == "main" or element.tag == "article" and element.place in headed or any(c.place in main for c in element.children):
+            main.add(element.place)
+    scope = elements[0]
+    while True:
+        marked, free, waiting = [], False, [scope]
+        while waiting:
+            element = waiting.pop()
+            free = free or any(isinstance(p, str) for p in element.parts)
+            for child in element.children:
+                if child.hinted and child.place not in main:
+                    marked.append(child)
+                elif not child.aside and child.place not in template:
+                    waiting.append(child)
+        largest = max(marked, key=lambda e: sizes[e.place], default=None)
+        for element in marked:
+            element.aside = free or element is not largest or not sizes[element.place]
+        if largest is None or largest.aside:
+            return
+        scope = largest
+
+
+def main_text(elements: list[Element], template: set[int]) -> str:
+    """Text blocks outside the template (places of elements) and asides, one to a line.
 
     If the page marks an article, only that is read.
     """
-    settle_hints(page, template)
+    settle_hints(elements, template)
     regions: list[Element] = []
-    waiting: list[Element | str | None] = [page]
+    waiting: list[Element | str] = [elements[0]]
     while waiting:
         element = waiting.pop()
         if element.tag in ARTICLE and not element.aside:
             regions.append(element)
         elif not element.aside:
             waiting.extend(reversed(element.children))
-
-    blocks: list[list[str]] = []
-    for region in regions or [page]:
-        blocks.append([])
-        waiting = region.parts[::-1]
-        while waiting:
-            part = waiting.pop()
-            if isinstance(part, str):
-                blocks[-1].append(part)
-                continue
-            blocks.append([])
-            if part and not part.aside and id(part) not in template:
-                waiting.append(None)
-                waiting.extend(reversed(part.parts))
-    return "\n".join(x for x in (" ".join("".join(b).split()) for b in blocks) if x)
+    blocks: list[str] = []
+    waiting = (regions or elements[:1])[::-1]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            blocks.append(part)
+        elif not part.aside and part.place not in template:
+            waiting.extend(reversed(part.parts))
+    return "\n".join(blocks)
 
 
 class _References:
     """Parsed reference pages by host; the last few hundred are kept."""
 
     def __init__(self) -> None:
-        self.known: dict[str, tuple[Element, dict[int, int], str]] = {}
+        self.known: dict[str, Element] = {}
 
-    def get(self, host: str, html: str) -> tuple[Element, dict[int, int], str]:
+    def get(self, host: str, html: str) -> Element:
         if host not in self.known:
             if len(self.known) > 300:
                 self.known.clear()
-            root = parse(html)
-            self.known[host] = root, numbered(root), whole_text(root)
+            self.known[host] = parse(html)[0]
         return self.known[host]
 
 
@@ -249,15 +336,13 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int], list[int]] = {}
         for host, html, reference in zip(*(batch.column(c) for c in ("host", "html", "reference"))):
             host = host.as_py()
-            root, places, text = known.get(host, reference.as_py())
-            page = parse(html.as_py() or "")
-            if whole_text(page) == text:
+            root, page = known.get(host, reference.as_py()), parse(html.as_py() or "")[0]
+            if page.text == root.text:
                 continue
-            for a, b in matching(root.children, page.children)[1]:
-                if id(a) in places:
-                    count = counts.setdefault((host, places[id(a)]), [0, 0])
-                    count[0] += 1
-                    count[1] += (same := whole_text(a)) != "" and same == whole_text(b)
+            for a, b in matching(root, page):
+                count = counts.setdefault((host, a.place), [0, 0])
+                count[0] += 1
+                count[1] += a.text != 0 and a.text == b.text
         if counts:
             yield pa.RecordBatch.from_pydict({"host": [k[0] for k in counts], "place": [k[1] for k in counts],
                                               "pages": [v[0] for v in counts.values()], "same": [v[1] for v in counts.values()]})
@@ -271,9 +356,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = parse(html.as_py() or "")
             template: set[int] = set()
             if constant.is_valid and len(constant):
-                root, places, _ = known.get(host.as_py(), reference.as_py())
-                fixed = set(constant.as_py())
-                template = {id(b) for a, b in matching(root.children, page.children)[1] if places.get(id(a)) in fixed and b.tag not in ARTICLE}
+                places = set(constant.as_py())
+                template = {b.place for a, b in matching(known.get(host.as_py(), reference.as_py()), page[0]) if a.place in places and b.fixed}
             texts.append(main_text(page, template))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -243,6 +244,72 @@ def test_long_discussions_and_teasers_are_no_content():
     assert wrappers.main_text(wrappers.parse(page), set()) == "A short story."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p title=don't>One two</p><p>it's three</p><p>four</p>", "One two\nit's three\nfour"),
+    ('<p>a <img alt="5" screen">b</p>', "a b"),
+    ("<header>Site name</header><p>Story</p>", "Story"),
+    ("<div>A story of thirty-three letters.</div><div class='cookie-notice'>We use cookies to make this site better.</div>", "A story of thirty-three letters."),
+    ("<p>Brief.</p><div id=sidebar>Latest news and many other stories</div>", "Brief."),
+    ("<div class='sidebar-left'><p>All text is here.</p></div><div class='cookies'>We use some.</div>", "All text is here."),
+    ("<p a = 'x>y' b=\"<p>\" =c>1 < 2</p><!-- > --></ p>3<?php 4 ?><svg/>5<p>6</P>7<a never ends", "1 < 2\n35\n6\n7"),
+])
+def test_pages_are_read_as_browsers_do(page, text):
+    assert wrappers.main_text(wrappers.parse(page), set()) == text
+
+
+def test_labels_in_articles_are_template_and_repeated_passages_are_not(spark):
+    def page(n):
+        return (f"<article><h1>Story</h1><div>Print this page</div><p>What happened on day {n}.</p><ul><li>Send</li></ul><p>Thanks to all.</p>"
+                f"<div>This passage stands in each article of the site and is read as a part of it.</div></article><div>{n}</div>")
+    pages = spark.createDataFrame([(n, f"http://a.test/{n}", page(n)) for n in range(5)], "page_id long, url string, html string")
+    passage = "This passage stands in each article of the site and is read as a part of it."
+    assert {r.page_id: r.text for r in wrappers.extract_text(pages).collect()} == {
+        n: f"Story\nWhat happened on day {n}.\nThanks to all.\n{passage}" for n in range(5)}
+
+
+def _plain_matching(a, b) -> int:
+    """Simple tree matching by its definition."""
+    if a.tag != b.tag:
+        return 0
+    best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+    for i, x in enumerate(a.children):
+        for j, y in enumerate(b.children):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + _plain_matching(x, y))
+    return 1 + best[-1][-1]
+
+
+def test_alignment_equals_plain_tree_matching():
+    rng = random.Random(8)
+
+    def tree(depth):
+        tag = rng.choice(["div", "section", "ul"])
+        return f"<{tag}>{''.join(tree(depth - 1) for _ in range(rng.randrange(4))) if depth else ''}</{tag}>"
+    for _ in range(300):
+        one, other = (wrappers.parse("".join(tree(3) for _ in range(3)))[0] for _ in range(2))
+        assert 1 + sum(1 for _ in wrappers.matching(one, other)) == _plain_matching(one, other)
+
+
+def _uneven_lists(size: int) -> list:
+    """Two pages with a list each, in which every third and every seventh item has other elements."""
+    return [wrappers.parse("<ul>" + "".join(f"<li><div>{i}</div><p>x</p></li>" if i % k else f"<li>{i}</li>" for i in range(size)) + "</ul>")[0]
+            for k in (3, 7)]
+
+
+def test_long_lists_match_nearly_as_well_in_windows(monkeypatch):
+    one, other = _uneven_lists(600)
+    in_windows = sum(1 for _ in wrappers.matching(one, other))
+    monkeypatch.setattr(wrappers, "WINDOW", 600)
+    assert in_windows >= 0.99 * sum(1 for _ in wrappers.matching(one, other))
+
+
+def test_odd_and_long_pages_are_read_in_one_pass():
+    start = time.monotonic()
+    for page in ("<a " * 300_000, "<div>" * 100_000 + "</b>" * 100_000, "<!--" * 200_000, "<p a='" * 100_000):
+        assert wrappers.main_text(wrappers.parse(page), set()) == ""
+    assert sum(1 for _ in wrappers.matching(*_uneven_lists(20_000))) > 20_000
+    assert time.monotonic() - start < 60
+
+
 def test_quotations_rebuild_conversations(spark):
     # Made-up messages.
     rows = [(1, "First thought.\n\nSecond thought."), (2, "On Monday A wrote:\n> Second\n> thought.\n\nI agree."),
