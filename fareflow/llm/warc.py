@@ -26,6 +26,8 @@ from fareflow.session import new_work_dir
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
+#: Compressed bytes of frames that one task reads back.
+READ_BYTES = 4 << 20
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _FOOTER = struct.Struct("<IBI")
 _ENTRY = struct.Struct("<II")
@@ -195,7 +197,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 rows = [row for p in places for row in parse_records(data[p["record_offset"]:p["record_offset"] + p["record_bytes"]])]
                 yield _batch(rows, _RECORD)
 
-    frames = index.groupBy("archive", "frame_offset", "frame_bytes").agg(
+    # The index is small, so tasks are made by what it points to, not by its own size.
+    frame = ["archive", "frame_offset", "frame_bytes"]
+    stored = index.select(*frame).distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    frames = index.repartition(1 + stored // READ_BYTES, *frame).groupBy(*frame).agg(
         F.collect_list(F.struct("record_offset", "record_bytes")).alias("places"))
     return frames.mapInArrow(read, RECORD)
 
