@@ -28,6 +28,8 @@ ANCHOR_BYTES = 16
 COMBINE_BYTES = 24 << 20
 #: Pieces sorted in one collection, but for an anchor with more of them.
 COLLECTION_PIECES = 8000
+#: Bytes of text whose strings are compared in one group.
+BUCKET_BYTES = 16 << 20
 
 _PACKED = "bucket int, docs binary, doc binary, position binary, anchor binary, around binary"
 _PLACES = "doc_id long, position int, anchor long"
@@ -264,8 +266,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     smaller doc_id, judged on the input. Nothing is removed from null and empty texts
     nor from rows with a null doc_id; rows with equal ids count as one document.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
+    stored = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + stored // BUCKET_BYTES)
     if texts.schema["doc_id"].dataType.typeName() != "long":
         texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = texts.where("doc_id is not null and text is not null")
