@@ -5,8 +5,8 @@ keep their minimum over the set; bands of minima make buckets in which similar
 sets meet. Within a bucket, members are compared with one leader first, which links
 a group of any size with as many comparisons as it has members. In buckets that still
 hold several components, a document too much of which no other one shares cannot link
-and leaves; the others are compared in full, in blocks of a few thousand sets by matrix
-products, and only what connects them is returned. Low bits of the minima screen the
+and leaves; the others are compared in full with all that are not in the largest component, in blocks
+of a few thousand sets by matrix products, and only what connects them is returned. Low bits of the minima screen the
 leaders' candidates; the full sets decide.
 """
 
@@ -154,9 +154,34 @@ def _connections(percent: int):
 
 
 def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, with the bucket's number of sets and the smallest."""
-    several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("smallest"), F.count("*").alias("size"))
-    return members.drop("smallest", "size").join(several.where("x < y").select("bucket", "smallest", "size"), "bucket")
+    """Members of the buckets that hold several components, with the bucket's smallest set size."""
+    several = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("smallest"))
+    return members.drop("smallest").join(several.where("x < y").select("bucket", "smallest"), "bucket")
+
+
+def _largest_components(members: DataFrame) -> DataFrame:
+    """Each bucket's largest component, and into how many blocks all members and those of the other components go."""
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("part")).groupBy("bucket").agg(
+        F.sum("part").alias("whole"), F.max(F.struct("part", "component")).alias("main"))
+    return parts.select("bucket", F.col("main.component").alias("largest"), F.ceil(F.col("whole") / BLOCK_SETS).alias("all_blocks"),
+                        F.ceil((F.col("whole") - F.col("main.part")) / BLOCK_SETS).alias("other_blocks"))
+
+
+def _meeting_places() -> Column:
+    """The (bucket, x, y) block pairs that a member joins.
+
+    Members of the largest component need not be compared with one another. So everyone has a
+    block x and goes to all y, and members of other components also have a block y and go to all x.
+    """
+    def place(x: Column, y: Column) -> Column:
+        return F.struct("bucket", x.alias("x"), y.alias("y"))
+
+    def every(blocks: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    own_x, own_y = (F.pmod(F.xxhash64("id"), F.col(blocks)) for blocks in ("all_blocks", "other_blocks"))
+    across = F.transform(every("other_blocks"), lambda y: place(own_x, y))
+    along = F.transform(every("all_blocks"), lambda x: place(x, own_y))
+    return F.when(F.col("component") == F.col("largest"), across).otherwise(F.array_union(across, along))
 
 
 def _with_leaders(members: DataFrame, rank: Column) -> DataFrame:
@@ -204,10 +229,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     common = F.col("n") - F.coalesce("unshared", F.lit(0))
     partner = F.greatest("smallest", F.ceil(F.col("n") * percent / 100))
     apart = stage(_mixed(apart.join(unshared, "id", "left").where(100 * common >= percent * (F.col("n") + partner - common))), "apart")
-    blocks = F.ceil(F.col("size") / BLOCK_SETS)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    paired = (apart.select("bucket", "id", "size").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .select("id", F.struct("bucket", F.least(own, "other").alias("x"), F.greatest(own, "other").alias("y")).alias("blocks")))
+    paired = apart.join(_largest_components(apart), "bucket").select("id", F.explode(_meeting_places()).alias("blocks"))
     found = paired.join(shingles, "id").groupBy("blocks").applyInArrow(_connections(percent), "a long, b long")
     labels = connected_components(links.unionByName(found))
     classes = sets.join(labels.withColumnRenamed("vertex", "id"), "id", "left").select("set_hash", F.coalesce("component", "id").alias("component"))

@@ -8,6 +8,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareflow.llm import decontaminate, lattice, mixing, neardup, quotes, repeats, surrogates, textquality, warc, wrappers
 
@@ -52,6 +53,21 @@ def test_near_duplicates_equal_comparing_all_sets(docs):
     assert found == {i: (len(s), components[i]) for i, s in sets.items()}
 
 
+def test_few_documents_beside_many_near_copies_are_compared_with_each_once(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SETS", 10)
+    sizes = {1: 40, 2: 3, 3: 2}
+    rows = [(f"b{bucket}", c * 1000 + i, c) for bucket in (0, 1) for c, n in sizes.items() for i in range(n)]
+    members = spark.createDataFrame(rows, "bucket string, id long, component long")
+    met = members.join(neardup._largest_components(members), "bucket").select("id", "component", F.explode(neardup._meeting_places()).alias("at")).collect()
+    groups = {}
+    for r in met:
+        groups.setdefault(tuple(r["at"]), set()).add((r.id, r.component))
+    together = {(bucket, a, b) for (bucket, *_), ids in groups.items() for a, _ in ids for b, _ in ids}
+    assert all((f"b{k}", x, y) in together for k in (0, 1) for _, x, c in rows for _, y, d in rows if c != d)
+    # The largest component's rows are there once for each bucket, others once for each of five blocks.
+    assert len(met) == 2 * (40 + 5 * 5)
+
+
 def test_blocks_connect_as_their_links_do():
     import pyarrow as pa
     rng = np.random.default_rng(3)
