@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions import money, timeparts
 from fareflow.functions.cleaning import is_clean
+from fareflow.operators.zonejoin import with_pickup_zone
 from fareflow.plans.trips import CLEAN_TRIPS_SQL, IDENTITY, load_trips, load_zones
 from fareflow.sources.tables import read_trip_records
 
@@ -60,16 +61,45 @@ def run_predict_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_trip_fares(read_trip_records(spark, data_dir))
 
 
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """For each group and share the smallest value that at least this share of the group's rows don't exceed.
+
+    Rows are first reduced to the number of each distinct value, so no group is gathered or sorted as a
+    whole. This suits amounts in cents, of which a group has few, however many rows.
+    """
+    group = Window.partitionBy(*keys)
+    ranked = values.groupBy(*keys, value).agg(F.count("*").alias("_n")).select(
+        *keys, value, F.sum("_n").over(group.orderBy(value)).alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    return ranked.groupBy(*keys).agg(*[
+        F.min(F.when(F.col("_upto") >= F.ceil(F.lit(str(share)).cast("decimal(6,4)") * F.col("_all")), F.col(value))).alias(name)
+        for name, share in shares.items()])
+
+
+def fare_percentiles_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Exact median, 90th and 99th percentile fare per pickup borough; trips without a zone have borough NULL."""
+    fares = with_pickup_zone(trips.select("pickup_location_id", F.col("fare_amount").cast("double").alias("fare")), zones, how="left",
+                             columns=("LocationID", "Borough")).withColumnRenamed("pu_Borough", "borough")
+    return exact_quantiles(fares, ["borough"], "fare", {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99})
+
+
+def run_fare_percentiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_percentiles_by_borough(load_trips(spark, data_dir), load_zones(spark, data_dir))
+
+
+FARE_PERCENTILES_BY_BOROUGH_SQL = CLEAN_TRIPS_SQL + """
+SELECT Borough AS borough, CAST(QUANTILE_DISC(fare_amount, 0.5) AS DOUBLE) AS fare_p50,
+       CAST(QUANTILE_DISC(fare_amount, 0.9) AS DOUBLE) AS fare_p90, CAST(QUANTILE_DISC(fare_amount, 0.99) AS DOUBLE) AS fare_p99
+FROM trips LEFT JOIN zone_lookup ON pickup_location_id = LocationID GROUP BY 1
+"""
+
+
 def overcharged_trips(records: DataFrame, factor: float = 2) -> DataFrame:
     """Clean trips whose fare is above factor times the median fare of all trips of as many whole miles.
 
     The median comes from counts of each distinct fare, of which a mile has few, so no mile's trips are gathered.
     """
     trips = records.where(is_clean()).select(*IDENTITY, F.floor("trip_distance").cast("int").alias("whole_miles"), "fare_amount")
-    counts = trips.groupBy("whole_miles", "fare_amount").agg(F.count("*").alias("n"))
-    mile = Window.partitionBy("whole_miles")
-    usual = (counts.withColumn("half", 2 * F.sum("n").over(mile.orderBy("fare_amount")) >= F.sum("n").over(mile)).where("half")
-             .groupBy("whole_miles").agg(F.min("fare_amount").alias("usual_fare")))
+    usual = exact_quantiles(trips, ["whole_miles"], "fare_amount", {"usual_fare": 0.5})
     # One row for each whole mile below the largest distance that the cleaning rule lets through.
     return trips.join(F.broadcast(usual), "whole_miles").where(F.col("fare_amount") > factor * F.col("usual_fare")).select(
         *IDENTITY, "whole_miles", "fare_amount", "usual_fare")

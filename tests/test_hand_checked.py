@@ -15,7 +15,7 @@ from decimal import Decimal
 import pytest
 
 from fareflow.functions.text import concat_skip_nulls, concat_strict
-from fareflow.plans import analyses, expressions, ordered, reports
+from fareflow.plans import analyses, expressions, ordered, relational, reports
 from fareflow.schema import TRIPS_SCHEMA
 
 ZONES = [(1, "Manor Park", "Manhattan", "Yellow Zone"),
@@ -172,3 +172,14 @@ def test_zone_search_takes_wildcards_literally(spark):
     assert ids("Up%", "zzz") == [3]
     assert ids("zzz", "k_S") == [4]
     assert ids("a\\b", "zzz") == [5]
+
+
+def test_only_zones_above_the_threshold_are_high_volume(trips):
+    assert [tuple(r) for r in analyses.high_volume_zones(trips, more_than=3).collect()] == [(1, 4, 119.99, 119.99 / 4)]
+    assert analyses.high_volume_zones(trips, more_than=4).count() == 0
+
+
+def test_low_fares_are_left_out_before_the_mean_is_compared(trips):
+    # Two riders: 10.00 is not above 10, and the mean of 30.00 is not above 30.
+    found = {r.passenger_count: r.avg_fare for r in relational.pricey_passenger_counts(trips).collect()}
+    assert found == {1: 50.0, 3: 50.0, 4: 65.01}

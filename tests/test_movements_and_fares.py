@@ -23,6 +23,8 @@ SQL_CASES = {
                               "trip_date date, location_id int, taxis_needed bigint, taxis_left bigint"),
     "overcharged_trips": (fares.run_overcharged_trips, fares.OVERCHARGED_TRIPS_SQL,
                           "source_file string, source_row bigint, whole_miles int, fare_amount double, usual_fare double"),
+    "fare_percentiles_by_borough": (fares.run_fare_percentiles_by_borough, fares.FARE_PERCENTILES_BY_BOROUGH_SQL,
+                                    "borough string, fare_p50 double, fare_p90 double, fare_p99 double"),
     "revenue_subtotals": (fares.run_revenue_subtotals, fares.REVENUE_SUBTOTALS_SQL,
                           "pickup_month date, borough string, payment_type bigint, all_months boolean, all_boroughs boolean, "
                           "all_payments boolean, num_trips bigint, revenue double"),
