@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts whose ids are remembered may have this many characters together.
+#: Once the remembered parts have this many characters together, those not used since are forgotten.
 KNOWN_CHARS = 1 << 22
 #: Places where a byte-level tokenizer never joins characters: before a single space or line feed
 #: between visible characters, and between a letter and the sign that ends a clause.
@@ -20,14 +20,16 @@ SAFE_CUT = re.compile(r"(?=[ \n.,;:!?])(?:(?<=\S)(?=[ \n]\S)|(?<=[A-Za-z])(?=[.,
 class Encoder:
     """Encodes whole texts with the tokenizer of a JSON file.
 
-    Texts are encoded in parts of about a word. Most were seen before, and their ids are looked up. The path may hold environment variables, read where the
-    task runs. All work stays in the calling thread: Spark's tasks already use all cores.
+    Texts are encoded in parts of about a word. Most were seen before, and their ids are looked up.
+    The path may hold environment variables, read where the task runs. All work stays in the calling
+    thread: Spark's tasks already use all cores.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.known_chars = 0
 
     def _encoded(self, parts: list[str]) -> list[bytes]:
@@ -37,10 +39,12 @@ class Encoder:
         """The ids of a text without special tokens around it; none for null."""
         parts = SAFE_CUT.split(text or "")
         if self.known_chars > KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        new = list(set(parts).difference(self.known))
+            self.known, self.older, self.known_chars = {}, self.known, 0
+        missing = set(parts).difference(self.known)
+        self.known_chars += sum(map(len, missing))
+        self.known.update((part, self.older[part]) for part in missing if part in self.older)
+        new = list(missing.difference(self.older))
         self.known.update(zip(new, self._encoded(new)))
-        self.known_chars += sum(map(len, new))
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype=np.uint32)
 
 
