@@ -21,16 +21,17 @@ TRIP_FILES = "trip_records*.parquet"
 
 def trip_record_stream(spark: SparkSession, source_dir: str, pattern: str = TRIP_FILES,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip records as a stream of the Parquet files in ``source_dir`` matching ``pattern``.
+    """Raw trip records as a stream of what arrives in ``source_dir`` under a name matching ``pattern``.
 
-    A file stream needs its schema up front; it is taken from the files already
-    present (``spark.read`` reads Parquet footers only).
+    That may be single Parquet files or, as Spark writes them, folders of part files. A file
+    stream needs its schema up front; it is taken from the files already present
+    (``spark.read`` reads Parquet footers only).
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    files = f"{source_dir.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(files)
 
 
 def start_trip_ingest(spark: SparkSession, source_dir: str, trips_path: str, checkpoint: str,

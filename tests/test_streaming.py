@@ -17,6 +17,7 @@ from fareflow.streaming.rollups import (
     counted_hours,
     daily_revenue_totals,
     latest_daily_revenue,
+    run_stream_daily_revenue,
     start_daily_revenue,
     start_hourly_pickups,
 )
@@ -98,3 +99,16 @@ def test_a_stray_pickup_makes_no_other_record_late(spark, sf0001, scratch_dir):
     want = {dt.datetime(2024, 1, 5, 10): 1, dt.datetime(2026, 7, 1): 1, dt.datetime(2024, 1, 31): 1, dt.datetime(2024, 2, 3, 4): 2}
     assert {r.pickup_hour: r.num_trips for r in counted_hours(spark, results).collect()} == want
     assert [r.pickup_hour for r in counted_hours(spark, results, closed_only=True).collect()] == [dt.datetime(2024, 1, 5, 10)]
+
+
+def _table_of_part_files(spark, sf_dir, folder):
+    """The trip records as a table folder of several part files, which is how Spark writes tables."""
+    records = spark.read.parquet(f"{sf_dir}/trip_records.parquet")
+    records.repartition(3).write.parquet(f"{folder}/trip_records.parquet")
+    return records
+
+
+def test_daily_revenue_streams_a_table_of_part_files(spark, sf0001, scratch_dir):
+    records = _table_of_part_files(spark, sf0001, scratch_dir)
+    got = run_stream_daily_revenue(spark, scratch_dir)
+    assert sorted(got.collect()) == sorted(daily_revenue_totals(clean_trips(records)).collect())
