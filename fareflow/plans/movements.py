@@ -1,8 +1,8 @@
 """How trips follow one another: waits for the next passenger, shared rides, busy spells, taxis needed, travel times.
 
-Each question compares trips in time at one place. Trips are first reduced to counts for
-each place and instant, which also takes care of busy zones and repeated records. Windows then run
-over one place and day; what crosses midnight is carried by a small table of days.
+Each question compares trips in time at one place. Where counts are enough, trips are first reduced
+to counts for each place and instant, which also takes care of busy zones and repeated records. Windows
+then run over one place and day; what crosses midnight is carried by a small table of days.
 """
 
 from __future__ import annotations
@@ -36,17 +36,19 @@ def next_pickup_waits(trips: DataFrame) -> DataFrame:
     where no pickup follows, however long one looks ahead.
     """
     rides = trips.where("dropoff_datetime > pickup_datetime")
-    events = F.array(_event("pickup_location_id", "pickup_datetime", pickup=True), _event("dropoff_location_id", "dropoff_datetime", pickup=False))
-    instants = (rides.select(F.explode(events).alias("e")).groupBy("e.place", "e.at").agg(F.max("e.pickup").alias("pickup"))
-                .withColumn("day", timeparts.calendar_date("at")))
+    both = F.array(_event("pickup_location_id", "pickup_datetime", pickup=True), _event("dropoff_location_id", "dropoff_datetime", pickup=False))
+    events = rides.select(*IDENTITY, F.explode(both).alias("e")).select(
+        *[F.when(~F.col("e.pickup"), F.col(c)).alias(c) for c in IDENTITY], "e.*", timeparts.calendar_date("e.at").alias("day"))
     picked_up = F.when(F.col("pickup"), F.col("at"))
-    later_days = Window.partitionBy("place").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    days = instants.groupBy("place", "day").agg(F.min(picked_up).alias("first")).select("place", "day", F.min("first").over(later_days).alias("later"))
-    from_here = Window.partitionBy("place", "day").orderBy("at").rowsBetween(0, Window.unboundedFollowing)
-    following = (instants.withColumn("same_day", F.min(picked_up).over(from_here)).join(days, ["place", "day"])
-                 .select("place", "at", F.coalesce("same_day", "later").alias("next_pickup")))
-    found = rides.join(following, (F.col("dropoff_location_id") == F.col("place")) & (F.col("dropoff_datetime") == F.col("at")))
-    return found.select(*IDENTITY, "next_pickup", timeparts.minutes_between("dropoff_datetime", "next_pickup").alias("wait_minutes"))
+    # Both windows run from the latest instant back: a minimum over the rows so far is carried from row to
+    # row, while one over the rows still to come would be taken anew for each.
+    later_days = Window.partitionBy("place").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("place", "day").agg(F.min(picked_up).alias("first")).select("place", "day", F.min("first").over(later_days).alias("later"))
+    # Of equal instants pickups come first, so that they count for the dropoffs.
+    from_here = Window.partitionBy("place", "day").orderBy(F.desc("at"), F.desc("pickup")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dropoffs = events.withColumn("same_day", F.min(picked_up).over(from_here)).where("not pickup").join(days, ["place", "day"])
+    found = dropoffs.withColumn("next_pickup", F.coalesce("same_day", "later"))
+    return found.select(*IDENTITY, "next_pickup", timeparts.minutes_between("at", "next_pickup").alias("wait_minutes"))
 
 
 def run_next_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import statistics
 
 import pytest
 from oracle import assert_matches_sql, duck
+from pyspark.sql import functions as F
 
 from fareflow.plans import fares, movements
 from fareflow.plans.trips import CLEAN_TRIPS_SQL
@@ -56,6 +57,17 @@ def test_the_next_pickup_may_be_at_once_or_weeks_later(spark):
     assert found == {0: 0.0, 1: 18 * 1440 + 10.0, 2: None}
 
 
+def test_waits_take_time_in_proportion_to_a_busy_day(spark):
+    # One zone with a pickup each even second of a day. Were each row's minimum taken anew over the rest
+    # of the day, the window would take time with the square of the day's trips.
+    at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") * 2)
+    trips = spark.range(2000).select(F.lit("f").alias("source_file"), F.col("id").alias("source_row"), F.lit(1).alias("pickup_location_id"), at.alias("pickup_datetime"),
+                                     F.lit(1).alias("dropoff_location_id"), (at + F.make_dt_interval(secs=F.lit(3))).alias("dropoff_datetime"))
+    waits = movements.next_pickup_waits(trips)
+    assert "unboundedfollowing" not in waits._jdf.queryExecution().toString().lower()
+    assert {r.source_row: r.wait_minutes for r in waits.collect()} == {i: 1 / 60 if i < 1998 else None for i in range(2000)}
+
+
 def test_five_minutes_apart_over_midnight_still_share(spark):
     trips = _trips(spark, [(1, "01 23:57", 2, "02 00:10"), (1, "02 00:02", 2, "02 00:20"), (1, "02 00:03", 2, "02 00:20"), (1, "02 00:03", 3, "02 00:20")])
     assert {r.source_row: r.num_partners for r in movements.shareable_trips(trips).collect()} == {0: 1, 1: 2, 2: 1, 3: 0}
