@@ -16,8 +16,11 @@ from fareflow.streaming.ingest import start_trip_ingest
 from fareflow.streaming.rollups import (
     counted_hours,
     daily_revenue_totals,
+    hourly_pickups,
     latest_daily_revenue,
+    on_time,
     run_stream_daily_revenue,
+    run_stream_hourly_pickups_watermarked,
     start_daily_revenue,
     start_hourly_pickups,
 )
@@ -112,3 +115,10 @@ def test_daily_revenue_streams_a_table_of_part_files(spark, sf0001, scratch_dir)
     records = _table_of_part_files(spark, sf0001, scratch_dir)
     got = run_stream_daily_revenue(spark, scratch_dir)
     assert sorted(got.collect()) == sorted(daily_revenue_totals(clean_trips(records)).collect())
+
+
+def test_hourly_pickups_stream_a_table_of_part_files(spark, sf0001, scratch_dir):
+    records = _table_of_part_files(spark, sf0001, scratch_dir)
+    got = run_stream_hourly_pickups_watermarked(spark, scratch_dir)
+    want = hourly_pickups(on_time(clean_trips(records))).groupBy("pickup_hour", "pickup_location_id").agg(F.sum("num_trips"))
+    assert sorted(got.collect()) == sorted(want.collect())
