@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.cleaning import is_clean
 from fareflow.plans.trips import clean_trips
-from fareflow.streaming.ingest import start_trip_ingest
+from fareflow.streaming.ingest import run_stream_trip_ingest, start_trip_ingest
 from fareflow.streaming.rollups import (
     counted_hours,
     daily_revenue_totals,
@@ -122,3 +122,8 @@ def test_hourly_pickups_stream_a_table_of_part_files(spark, sf0001, scratch_dir)
     got = run_stream_hourly_pickups_watermarked(spark, scratch_dir)
     want = hourly_pickups(on_time(clean_trips(records))).groupBy("pickup_hour", "pickup_location_id").agg(F.sum("num_trips"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_ingest_streams_a_table_of_part_files(spark, sf0001, scratch_dir):
+    records = _table_of_part_files(spark, sf0001, scratch_dir)
+    assert sorted(map(str, run_stream_trip_ingest(spark, scratch_dir).collect())) == sorted(map(str, clean_trips(records).collect()))
