@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fareflow.functions.cleaning import is_clean
 from fareflow.plans.trips import clean_trips
 from fareflow.streaming.ingest import run_stream_trip_ingest, start_trip_ingest
+from fareflow.streaming.once import run_stream_trips_once
 from fareflow.streaming.rollups import (
     counted_hours,
     daily_revenue_totals,
@@ -127,3 +128,13 @@ def test_hourly_pickups_stream_a_table_of_part_files(spark, sf0001, scratch_dir)
 def test_ingest_streams_a_table_of_part_files(spark, sf0001, scratch_dir):
     records = _table_of_part_files(spark, sf0001, scratch_dir)
     assert sorted(map(str, run_stream_trip_ingest(spark, scratch_dir).collect())) == sorted(map(str, clean_trips(records).collect()))
+
+
+def test_trips_once_stream_a_table_of_part_files(spark, sf0001, scratch_dir):
+    records = _table_of_part_files(spark, sf0001, scratch_dir)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    got = run_stream_trips_once(spark, scratch_dir)
+    want = clean_trips(records).dropDuplicates(["source_file", "source_row"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert spark.conf.get(provider, None) == before
