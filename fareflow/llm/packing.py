@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ BUCKET_ITEMS = 1 << 20
 POPULATION = 6
 GENERATIONS = 12
 MIGRATIONS = 2
-TEXT_ROWS = 64
+#: Texts encoded at once; what they have in common is looked up once.
+TEXT_BYTES = 1 << 23
 
 Bin = tuple[int, ...]
 
@@ -184,27 +186,31 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         pending, level = placed.where(partly).select("item", "length"), level + 1
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in turn, of about TEXT_BYTES of text at once or a single longer text."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    edges = [0, *(np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start)
+
+
 def _cut(path: str, capacity: int, end_id: int):
     """Arrow function: each document's pieces with their ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).ids
-        for batch in batches:
-            for row in range(0, batch.num_rows, TEXT_ROWS):
-                part = batch.slice(row, TEXT_ROWS)
-                owner, piece, start, length, ids = [], [], [], [], []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    tokens = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                    ends = range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)
-                    for k, end in enumerate(ends):
-                        begin = max(0, end - capacity)
-                        owner.append(i)
-                        piece.append(k)
-                        start.append(begin)
-                        length.append(end - begin)
-                        ids.append(tokens[begin:end].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+        encode = encoder(path).ids_of_texts
+        for part in (part for batch in batches for part in _slices(batch)):
+            ids, ends = encode(part.column("text"))
+            ids = np.insert(ids, ends, end_id).astype("<u4")
+            lengths = np.diff(ends, prepend=0) + 1
+            pieces = -(-lengths // capacity)
+            owner = np.repeat(np.arange(len(lengths)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            end = (lengths[owner] - 1) % capacity + 1 + piece * capacity
+            start = np.maximum(end - capacity, 0)
+            places = np.append(0, np.cumsum(end - start) * 4).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                 pa.array(end - start, pa.int64()), pa.BinaryArray.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(places), pa.py_buffer(ids)])],
+                ["doc_id", "piece", "start", "length", "ids"])
     return cut
 
 

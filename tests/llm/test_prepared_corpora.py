@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareflow.llm import packing, runs, tokens, whitening
@@ -127,6 +128,22 @@ def test_cut_texts_have_the_ids_of_whole_texts(monkeypatch):
         assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_have_their_own_ids_and_share_their_words():
+    encoder, rng = tokens.Encoder(_tokenizer()), random.Random(4)
+    words = ["one", " two", "größer", " ×", " été", "²", "'s", "DON'T", "7b", ".", "\n", "\n\n", " ", "  ", "日本", " 日", "\u2003", "\xa0", "<|endoftext|>"]
+    texts = [None, "", " ", "a  ", "b", *("".join(rng.choices(words, k=rng.randrange(40))) for _ in range(3000)), "", None]
+    asked = []
+    encoded = encoder._encoded
+    encoder._encoded = lambda parts: asked.extend(parts) or encoded(parts)
+    ids, ends = encoder.ids_of_texts(pa.array(["left out", *texts])[1:])
+    for text, start, end in zip(texts, [0, *ends], ends, strict=False):
+        assert ids[start:end].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert len(ends) == len(texts) and ends[-1] == len(ids)
+    assert len(asked) == len(set(asked))
+    encoder.ids_of_texts(pa.array(texts))
+    assert len(asked) == len(set(asked))
+
+
 def test_pieces_hold_every_token_in_order_and_sequences_have_no_gaps(spark):
     path, rng = _tokenizer(), random.Random(3)
     rows = [(i, " ".join(rng.choices(["one", "two,", "größer", "\n"], k=rng.randrange(150))), 0) for i in range(300)]
