@@ -17,6 +17,7 @@ import random
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,28 +45,32 @@ Bin = tuple[int, ...]
 
 def placed_best(bins: list[Bin], items: list[int], capacity: int) -> list[Bin]:
     """bins with each item, in the given order, put where the least room is left; new bins open where none fits."""
-    filled = [list(b) for b in bins]
-    room = sorted((capacity - sum(b), i) for i, b in enumerate(filled))
+    filled = list(bins)
+    room = sorted((capacity - size, i) for i, size in enumerate(map(sum, bins)) if size < capacity)
     for item in items:
         at = bisect_left(room, (item, -1))
         if at < len(room):
             left, i = room.pop(at)
         else:
             left, i = capacity, len(filled)
-            filled.append([])
-        filled[i].append(item)
+            filled.append(())
+        filled[i] += (item,)
         if left > item:
             insort(room, (left - item, i))
-    return [tuple(b) for b in filled]
+    return filled
 
 
 def _usable(bins: list[Bin], left: Counter) -> list[Bin]:
     """The bins, in order, whose items are all still left; takes them from left."""
     kept = []
     for b in bins:
-        need = Counter(b)
-        if all(left[length] >= n for length, n in need.items()):
-            left.subtract(need)
+        for taken, length in enumerate(b):
+            if not left[length]:
+                for length in b[:taken]:
+                    left[length] += 1
+                break
+            left[length] -= 1
+        else:
             kept.append(b)
     return kept
 
@@ -85,7 +90,7 @@ def crossed(injected: list[Bin], host: list[Bin], items: Counter, capacity: int,
 
 def _cost(bins: list[Bin]) -> tuple[int, int]:
     """Fewer bins first, then bins filled as unevenly as possible, which leaves the most room in one place."""
-    return len(bins), -sum(sum(b) ** 2 for b in bins)
+    return len(bins), -sum(size * size for size in map(sum, bins))
 
 
 def evolved(own: list[Bin], guests: list[Bin], capacity: int, rng: random.Random,
@@ -94,24 +99,30 @@ def evolved(own: list[Bin], guests: list[Bin], capacity: int, rng: random.Random
     items = Counter(length for b in own for length in b)
     total = sum(length * n for length, n in items.items())
     least = -(-total // capacity)
-    people = [own, placed_best([], _falling(items), capacity)]
+    fitted = placed_best([], _falling(items), capacity)
+    people = [(_cost(bins), bins) for bins in (own, fitted)]
+
+    def join(bins: list[Bin]) -> None:
+        people.append((_cost(bins), bins))
+
     if guests:
-        people.append(crossed(guests * (1 + len(own) // len(guests)), people[1], items, capacity))
-    best = min(people, key=_cost)
-    while len(best) > least and len(people) < population:
-        people.append(placed_best([], _falling(items, rng), capacity))
-        best = min(best, people[-1], key=_cost)
+        join(crossed(guests * (1 + len(own) // len(guests)), fitted, items, capacity))
+    cost = itemgetter(0)
+    best = min(people, key=cost)
+    while len(best[1]) > least and len(people) < population:
+        join(placed_best([], _falling(items, rng), capacity))
+        best = min(best, people[-1], key=cost)
     for turn in range(generations * population):
-        if len(best) <= least:
+        if len(best[1]) <= least:
             break
-        one, other = rng.sample(people, 2)
+        (_, one), (_, other) = rng.sample(people, 2)
         ranked = sorted(one, key=sum, reverse=True)
         child = crossed(rng.sample(ranked[:len(ranked) // 2 + 1], len(ranked) // 4 + 1), other, items, capacity,
                         rng if turn % 2 else None)
-        people.remove(max(people, key=_cost))
-        people.append(child)
-        best = min(best, child, key=_cost)
-    return best
+        people.remove(max(people, key=cost))
+        join(child)
+        best = min(best, people[-1], key=cost)
+    return best[1]
 
 
 def _island(capacity: int, seed: int) -> Callable:
