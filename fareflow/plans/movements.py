shareable_trips: count partners with running counts instead of a join

Symptom: shareable_trips read the trips twice and shuffled 319 MB for 0.09 GB of input.
Evidence: Of its 6 exchanges, 4 only reduced trips to counts per instant and joined these counts back to a second copy of the trips.
Fix: After copies are dropped, trips move once to their route and day, where two running counts give how many were picked up around each. Missing places and times are still left out.
Effect: at 1 GB of input CPU 761 -> 506 s, shuffle 3.36 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.52 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 3411 -> 1947 s, shuffle 20.09 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.13 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 676 -> 482 s, shuffle 3.31 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -65,17 +65,23 @@ FROM rides ASOF LEFT JOIN pickups ON dropoff_location_id = place AND dropoff_dat
 
 
 def shareable_trips(trips: DataFrame, minutes: float = SHARE_MINUTES) -> DataFrame:
-    """For each trip the number of others on its route picked up at most so many minutes apart; copies of a record are one trip."""
+    """For each trip the number of others on its route picked up at most so many minutes apart; copies of a record are one trip.
+
+    Trips are counted up to the end of the time around each pickup and up to just before its start.
+    Both counts grow from row to row, so a busy route takes no more time or memory for each trip than others.
+    """
     route = ["pickup_location_id", "dropoff_location_id"]
-    records = trips.select(*IDENTITY, *route, F.col("pickup_datetime").alias("at")).distinct()
+    records = trips.select(*IDENTITY, *route, F.col("pickup_datetime").alias("at")).distinct().dropna(subset=[*route, "at"])
     near_midnight = F.array_distinct(F.transform(F.array(F.col("at"), F.col("at") - _minutes(minutes), F.col("at") + _minutes(minutes)), timeparts.calendar_date))
-    # Instants near midnight also count for the day next to theirs.
-    instants = (records.groupBy(*route, "at").agg(F.count("*").alias("n"))
-                .withColumn("day", F.explode(near_midnight)))
-    frame = f"INTERVAL {int(minutes * 60)} SECOND"
-    around = F.expr(f"SUM(n) OVER (PARTITION BY {', '.join(route)}, day ORDER BY at RANGE BETWEEN {frame} PRECEDING AND {frame} FOLLOWING)")
-    counted = instants.withColumn("around", around).where(F.col("day") == timeparts.calendar_date("at"))
-    return records.join(counted, [*route, "at"]).select(*IDENTITY, (F.col("around") - 1).alias("num_partners"))
+    # Trips near midnight also count for the day next to theirs.
+    by_day = records.withColumn("day", F.explode(near_midnight))
+    seconds = int(minutes * 60)
+
+    def count_up_to(end: str) -> Column:
+        return F.expr(f"COUNT(*) OVER (PARTITION BY {', '.join(route)}, day ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {end})")
+    # Times are whole microseconds, so one more than the span leaves out only trips further away.
+    around = count_up_to(f"INTERVAL '{seconds}' SECOND FOLLOWING") - count_up_to(f"INTERVAL '{seconds}.000001' SECOND PRECEDING")
+    return by_day.withColumn("around", around).where(F.col("day") == timeparts.calendar_date("at")).select(*IDENTITY, (F.col("around") - 1).alias("num_partners"))
 
 
 def run_shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,25 @@ def test_five_minutes_apart_over_midnight_still_share(spark):
     assert {r.source_row: r.num_partners for r in movements.shareable_trips(trips).collect()} == {0: 1, 1: 2, 2: 1, 3: 0}
 
 
+def test_shared_trips_move_once_after_copies_are_dropped(spark):
+    # Neither a second read of the trips nor a join back to them is needed to count around each pickup.
+    plan = movements.shareable_trips(_trips(spark, [(1, "01 10:00", 2, "01 10:30")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "Join" not in plan
+
+
+def test_partners_with_repeats_missing_values_and_parts_of_a_second(spark):
+    # Made-up trips on one route around 10:00, in microseconds; row 0 is delivered three times and row 5 also with another time.
+    def trip(row, micros, start=1, end=2, file="f"):
+        return file, row, start, end, None if micros is None else dt.datetime(2024, 1, 1, 10) + dt.timedelta(microseconds=micros)
+    reach = 300_000_000
+    rows = [*[trip(0, 0)] * 3, trip(1, reach), trip(2, reach + 1), trip(3, 0), trip(5, -reach), trip(5, -reach - 1), trip(None, 0), trip(4, 0, file=None),
+            trip(6, 0, start=None), trip(7, 0, end=None), trip(8, None)]
+    trips = spark.createDataFrame(rows, "source_file string, source_row long, pickup_location_id int, dropoff_location_id int, pickup_datetime timestamp_ntz")
+    found = sorted((str(r.source_file), str(r.source_row), r.num_partners) for r in movements.shareable_trips(trips).collect())
+    assert found == [("None", "4", 5), ("f", "0", 5), ("f", "1", 5), ("f", "2", 1), ("f", "3", 5), ("f", "5", 1), ("f", "5", 5), ("f", "None", 5)]
+    assert movements.shareable_trips(trips.limit(0)).collect() == []
+
+
 def test_spells_last_over_midnights(spark):
     rides = [(1, f"{day} {hour:02d}:{minute}", 2, "31 00:00") for day in ("01", "02", "03") for hour in range(24) for minute in ("00", "30")]
     found = movements.zone_busy_spells(_trips(spark, [*rides, (1, "04 00:01", 2, "31 00:00")])).orderBy("spell_start").collect()
